@@ -69,15 +69,15 @@ def with_day_idx(usage: DataFrame, users: DataFrame) -> DataFrame:
             .drop("subscription_date"))
 
 
-def usage_grain(usage: DataFrame, users: DataFrame) -> DataFrame:
-    """Deduplicated usage aggregated to (id, feature_name, day_idx).
+def usage_grain(usage: DataFrame, users: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """Deduplicated usage aggregated to (id, feature_name, day_idx[, extra_keys]).
 
     Carries row counts and the sums and non-null counts of ``accepted`` and
     ``usage_duration``, so means at any coarser grain stay exact (never a
-    mean of means).
+    mean of means), and grains of disjoint row sets can be merged by adding.
     """
     return (with_day_idx(usage, users)
-            .groupBy("id", "feature_name", "day_idx")
+            .groupBy("id", "feature_name", "day_idx", *(extra_keys or []))
             .agg(F.count(F.lit(1)).alias("n"),
                  F.sum("accepted").alias("acc_sum"),
                  F.count("accepted").alias("acc_n"),
@@ -101,7 +101,7 @@ def sparse_feature_counts(grain: DataFrame, vocab: list[str] | None = None) -> D
         F.map_from_entries(F.collect_list(entry)).alias("counts"))
 
 
-def _means(grain: DataFrame) -> DataFrame:
+def mean_columns(grain: DataFrame) -> DataFrame:
     return grain.groupBy("id").agg(
         F.try_divide(F.sum("acc_sum"), F.sum("acc_n")).cast("double").alias("accepted"),
         F.try_divide(F.sum("dur_sum"), F.sum("dur_n")).cast("double").alias("usage_duration"))
@@ -120,7 +120,7 @@ def busiest_days(grain: DataFrame) -> DataFrame:
                     (-F.col("b.neg_day")).alias("busiest_day_idx")))
 
 
-def _user_gap(users: DataFrame, ids: DataFrame, gap_col: str, labelled: bool) -> DataFrame:
+def user_gap(users: DataFrame, ids: DataFrame, gap_col: str, labelled: bool) -> DataFrame:
     """Label and install gap per id; gap 0 when a date is missing, null when the id is absent."""
     cols = [F.col("id"), F.lit(True).alias("_known"), F.col(gap_col).alias("_gap")]
     if labelled:
@@ -141,9 +141,9 @@ def rf_features(usage_raw: DataFrame, users_raw: DataFrame, vocab: list[str],
     users = typed_users(users_raw)
     grain = usage_grain(usage, users)
     counts = sparse_feature_counts(grain, None if labelled else vocab)
-    table = (counts.join(_means(grain), "id", "left")
+    table = (counts.join(mean_columns(grain), "id", "left")
              .join(busiest_days(grain).drop("busiest_day_idx"), "id", "left"))
-    table = _user_gap(users, table, "install_months", labelled)
+    table = user_gap(users, table, "install_months", labelled)
     cols = ["id", dense_counts("counts", vocab).alias("feature_counts"), "accepted"]
     if labelled:
         cols.append("churned")
@@ -163,8 +163,8 @@ def eda_features(usage_raw: DataFrame, users_raw: DataFrame, vocab: list[str],
                   F.sum("usage_duration").alias("dur_sum"),
                   F.count("usage_duration").alias("dur_n")))
     counts = sparse_feature_counts(grain, None if labelled else vocab)
-    table = counts.join(_means(grain).drop("usage_duration"), "id", "left")
-    table = _user_gap(users, table, "install_days", labelled)
+    table = counts.join(mean_columns(grain).drop("usage_duration"), "id", "left")
+    table = user_gap(users, table, "install_days", labelled)
     cols = ["id", dense_counts("counts", vocab).alias("feature_counts"), "accepted"]
     if labelled:
         cols.append("churned")

@@ -180,3 +180,42 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
                  F.count(F.when(F.col("lag") > 3_600_000_000, 1)).alias("n_late_1h"),
                  F.count(F.when(F.col("lag") > 86_400_000_000, 1)).alias("n_late_1d"),
                  floor_div(F.max("lag"), 1_000_000).alias("max_lag_seconds")))
+
+
+def ingest_users(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Typed, deduplicated subscriber table of both exports, with quarantine and a report."""
+    from churnlens.session import new_work_dir
+    from churnlens.sources.ingest import ingest_users as run
+    folder = folder.rstrip("/")
+    return run(spark, f"{folder}/train_users.parquet", f"{folder}/test_users.parquet",
+               target or new_work_dir(spark, "ingest_users"))
+
+
+def ingest_usage(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Typed, deduplicated usage table of both logs by cohort and event day, unknown users flagged."""
+    from churnlens.session import new_work_dir
+    from churnlens.sources.ingest import ingest_usage as run
+    folder = folder.rstrip("/")
+    logs = {c: f"{folder}/{c}_usage.parquet" for c in ("train", "test")}
+    exports = {c: f"{folder}/{c}_users.parquet" for c in ("train", "test")}
+    return run(spark, logs, exports, target or new_work_dir(spark, "ingest_usage"))
+
+
+def usage_incremental_load(spark: SparkSession, folder: str, target: str | None = None,
+                           max_batches: int | None = None, days_per_job: int = 7) -> DataFrame:
+    """Append train usage to a clean table in arrival-day batches, restartable and idempotent."""
+    from churnlens.session import new_work_dir
+    from churnlens.sources.incremental import incremental_usage_load
+    usage = _train(spark, folder).train_usage
+    return incremental_usage_load(spark, usage, target or new_work_dir(spark, "usage_incremental"),
+                                  max_batches, days_per_job)
+
+
+def features_upsert(spark: SparkSession, folder: str, target: str | None = None,
+                    max_batches: int | None = None, days_per_job: int = 7) -> DataFrame:
+    """Keep the random-forest feature table current by upserting the users of each arrival day."""
+    from churnlens.session import new_work_dir
+    from churnlens.sources.incremental import upsert_rf_features
+    t = _train(spark, folder)
+    return upsert_rf_features(spark, t.train_usage, t.train_users,
+                              target or new_work_dir(spark, "features_upsert"), max_batches, days_per_job)
