@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,12 +34,17 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or a checkpoint folder set on the
-    context).  Jobs never fall back to a machine-local folder: on a cluster
-    every executor must see what is written there.
+    context).  On a cluster jobs never fall back to a machine-local folder,
+    since every executor must see what is written there.  A ``local[...]``
+    session runs on one machine, so when the setting is missing there a
+    fresh local folder is made and recorded in the setting.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="churnlens-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
