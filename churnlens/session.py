@@ -36,21 +36,30 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or a checkpoint folder set on the
     context).  On a cluster jobs never fall back to a machine-local folder,
     since every executor must see what is written there.  A ``local[...]``
-    session runs on one machine, so when the setting is missing there a
-    fresh local folder is made and recorded in the setting.
+    session runs on one machine, so when the setting is missing there one
+    fresh local folder is made per application and used as its checkpoint
+    folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    app = spark.sparkContext.applicationId
     if not root and spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="churnlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="churnlens-")
+            spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[app] + "/rdd")
+        root = _LOCAL_ROOTS[app]
+    elif app in _LOCAL_ROOTS:
+        root = _LOCAL_ROOTS[app]
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")

@@ -1,9 +1,8 @@
 import os
-import tempfile
 
 import pytest
 
-from churnlens.session import build_session
+from churnlens.session import build_session, shared_root
 
 
 def _data_root() -> str:
@@ -30,11 +29,7 @@ def tiny(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    session = build_session("local[4]", 8, "churnlens-tests", extra)
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        # Tests run on one machine, so a scratch folder can stand in for the shared one.
-        scratch = tempfile.mkdtemp(prefix="churnlens-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch + "/rdd")
+    session = build_session("local[4]", 8, "churnlens-tests")
+    # Without a configured shared folder, a local session gets a fresh scratch one.
+    shared_root(session)
     yield session
