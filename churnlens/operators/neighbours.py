@@ -3,15 +3,23 @@
 Exact search never forms all query x reference pairs.  Both sides are
 projected on the two leading principal directions of the reference set
 (orthonormal, so projected distances never exceed true distances) and
-bucketed into square cells of side ``R``.  A query is joined, by cell
+bucketed into square cells of side ``R``.  A query is matched, by cell
 equality, to the reference points of its 3 x 3 cell neighbourhood; that
 block contains every point within true distance ``R`` of the query.  A
 query that finds at least ``k`` candidates within ``R`` has its exact k
 nearest among them (ties included, since a tied point is also within
 ``R``).  Queries that do not are retried with ``4 R``; once a cell spans
-the whole projected extent every reference point is a candidate, so the
-search always ends with the exact answer.  Ties break toward the smaller
-reference id.
+the projected extent of both sides every reference point is a candidate,
+so the search always ends with the exact answer.  Ties break toward the
+smaller reference id.
+
+The first ``R`` comes from the interquartile range of the projections, so
+a few far outliers do not blow the cells up to the whole data set.  A
+dense cell is cut into tiles of at most about ``TILE`` reference rows and
+``TILE`` query rows (by a hash of the id); every tile is one group of a
+co-grouped ``applyInPandas`` that scores its pairs with numpy and returns
+only each query's best ``k`` and its count within ``R``.  A hot cell is
+thus spread over many tasks, and no pair list is ever materialised.
 
 Approximate search uses random-projection LSH (``pyspark.ml``) for
 candidates; queries with fewer than ``k`` candidates are answered by the
@@ -22,6 +30,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import PCA, BucketedRandomProjectionLSH
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +40,10 @@ from pyspark.sql import functions as F
 from churnlens.session import ensure_checkpoint_dir
 
 GROWTH = 4.0
+TILE = 1024
+# Cells of the tile table are broadcast to the tiling joins up to this many rows.
+TILE_TABLE_BROADCAST_ROWS = 2_000_000
+QUERY_CHUNK = 64
 
 
 def squared_distance(a: Column, b: Column) -> Column:
@@ -62,6 +76,71 @@ def _project(df: DataFrame, features: str, dirs) -> DataFrame:
     return df.withColumns({"_p1": _dot(F.col(features), dirs[0]), "_p2": _dot(F.col(features), dirs[1])})
 
 
+def _tile_scorer(k: int, radius2: float | None):
+    """Scores one tile: for every query its best ``k`` reference rows (by dist2, then id).
+
+    Squared distances are summed coordinate by coordinate, left to right.
+    With ``radius2`` set only rows within it count, and the first row of a
+    query carries how many there were (``n_within``; 0 on its other rows).
+    """
+    def score(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
+        cols = ["qid", "nid", "nlabel", "dist2", "n_within"]
+        if q.empty or r.empty:
+            return pd.DataFrame({c: [] for c in cols})
+        rx = np.stack(r["rx"].to_numpy()).astype("float64")
+        nid = r["nid"].to_numpy()
+        order = np.argsort(nid, kind="stable")
+        rx, nid, nlabel = rx[order], nid[order], r["nlabel"].to_numpy()[order]
+        qx_all = np.stack(q["qx"].to_numpy()).astype("float64")
+        qid_all = q["qid"].to_numpy()
+        parts = []
+        for lo in range(0, len(q), QUERY_CHUNK):
+            qx = qx_all[lo:lo + QUERY_CHUNK]
+            d2 = np.zeros((len(qx), len(rx)))
+            for j in range(rx.shape[1]):
+                diff = qx[:, j:j + 1] - rx[None, :, j]
+                d2 += diff * diff
+            if radius2 is not None:
+                d2 = np.where(d2 <= radius2, d2, np.inf)
+            take = min(k, len(rx))
+            # Stable sort on rows already ordered by id: ties keep the smaller id first.
+            best = np.argsort(d2, axis=1, kind="stable")[:, :take]
+            bd2 = np.take_along_axis(d2, best, axis=1)
+            within = np.isfinite(d2).sum(axis=1)
+            keep = np.isfinite(bd2)
+            rows, slots = np.nonzero(keep)
+            n_within = np.where(slots == 0, within[rows], 0)
+            parts.append(pd.DataFrame({
+                "qid": qid_all[lo:lo + QUERY_CHUNK][rows], "nid": nid[best[rows, slots]],
+                "nlabel": nlabel[best[rows, slots]], "dist2": bd2[rows, slots], "n_within": n_within}))
+        return pd.concat(parts, ignore_index=True)
+    return score
+
+
+def _tiled(df: DataFrame, tiles: DataFrame, id_col: str, own: str, other: str) -> DataFrame:
+    """Rows of one side with their tile: own block by id hash, replicated over the other side's blocks."""
+    return (df.join(tiles, ["c1", "c2"])
+            .withColumn(own + "_blk", F.pmod(F.xxhash64(id_col), F.col(own + "_n")))
+            .withColumn(other + "_blk", F.explode(F.sequence(F.lit(0), F.col(other + "_n") - 1)))
+            .drop("q_n", "r_n"))
+
+
+def _search_cells(probes: DataFrame, cells_ref: DataFrame, k: int, radius: float | None,
+                  key_type: str, label_type: str) -> DataFrame:
+    """(qid, nid, nlabel, dist2, n_within) of every tile the probes and reference rows share."""
+    r_n = cells_ref.groupBy("c1", "c2").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("r_n"))
+    q_n = probes.groupBy("c1", "c2").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("q_n"))
+    tiles = r_n.join(q_n, ["c1", "c2"]).checkpoint(eager=True)
+    if tiles.count() <= TILE_TABLE_BROADCAST_ROWS:
+        tiles = F.broadcast(tiles)
+    q_side = _tiled(probes, tiles, "qid", "q", "r").select("c1", "c2", "q_blk", "r_blk", "qid", "qx")
+    r_side = _tiled(cells_ref, tiles, "nid", "r", "q").select("c1", "c2", "q_blk", "r_blk", "nid", "nlabel", "rx")
+    keys = ["c1", "c2", "q_blk", "r_blk"]
+    schema = (f"qid {key_type}, nid {key_type}, nlabel {label_type}, dist2 double, n_within bigint")
+    scorer = _tile_scorer(k, None if radius is None else radius * radius)
+    return q_side.groupBy(*keys).cogroup(r_side.groupBy(*keys)).applyInPandas(scorer, schema)
+
+
 def exact_knn(queries: DataFrame, reference: DataFrame, k: int, features: str = "x",
               key: str = "id", label: str = "label") -> DataFrame:
     """(qid, nid, nlabel, dist2, rank) for the exact ``k`` nearest reference rows of each query.
@@ -72,35 +151,43 @@ def exact_knn(queries: DataFrame, reference: DataFrame, k: int, features: str =
     """
     spark = queries.sparkSession
     ensure_checkpoint_dir(spark)
+    key_type = reference.schema[key].dataType.simpleString()
+    label_type = reference.schema[label].dataType.simpleString()
     dim = len(reference.select(features).first()[0])
     dirs = _principal_directions(reference, features, dim)
     ref = (_project(reference.select(F.col(key).alias("nid"), F.col(label).alias("nlabel"),
                                      F.col(features).alias("rx")), "rx", dirs)
            .checkpoint(eager=True))
-    stats = ref.agg(F.min("_p1"), F.max("_p1"), F.min("_p2"), F.max("_p2"), F.count(F.lit(1))).first()
-    n_ref = stats[4]
-    span = max(stats[1] - stats[0], stats[3] - stats[2], 1e-9)
-    radius = max(span * math.sqrt(k / max(n_ref, 1)), 1e-9)
     pending = (_project(queries.select(F.col(key).alias("qid"), F.col(features).alias("qx")), "qx", dirs)
                .checkpoint(eager=True))
+    ext = [F.min("_p1"), F.max("_p1"), F.min("_p2"), F.max("_p2")]
+    r_ext, q_ext = ref.agg(*ext, F.count(F.lit(1))).first(), pending.agg(*ext).first()
+    n_ref = r_ext[4]
+    if n_ref == 0 or q_ext[0] is None:
+        return spark.createDataFrame([], f"qid {key_type}, nid {key_type}, nlabel {label_type}, "
+                                         "dist2 double, rank int")
+    span = max(max(r_ext[1], q_ext[1]) - min(r_ext[0], q_ext[0]),
+               max(r_ext[3], q_ext[3]) - min(r_ext[2], q_ext[2]), 1e-9)
+    quart = ref.approxQuantile(["_p1", "_p2"], [0.25, 0.75], 0.001)
+    spread = max(quart[0][1] - quart[0][0], quart[1][1] - quart[1][0])
+    if not spread > 0:
+        spread = span
+    radius = max(spread * math.sqrt(k / n_ref), span * 1e-9, 1e-9)
+    offsets = F.array(*[F.struct(F.lit(a).alias("d1"), F.lit(b).alias("d2"))
+                        for a in (-1, 0, 1) for b in (-1, 0, 1)])
     found = []
     while True:
         final = radius >= span
-        cells_ref = ref.withColumns({"c1": F.floor(F.col("_p1") / radius),
-                                     "c2": F.floor(F.col("_p2") / radius)})
-        offsets = F.array(*[F.struct(F.lit(a).alias("d1"), F.lit(b).alias("d2"))
-                            for a in (-1, 0, 1) for b in (-1, 0, 1)])
+        cells_ref = ref.select("nid", "nlabel", "rx", F.floor(F.col("_p1") / radius).alias("c1"),
+                               F.floor(F.col("_p2") / radius).alias("c2"))
         probes = (pending.withColumn("o", F.explode(offsets))
                   .select("qid", "qx",
                           (F.floor(F.col("_p1") / radius) + F.col("o.d1")).alias("c1"),
                           (F.floor(F.col("_p2") / radius) + F.col("o.d2")).alias("c2")))
-        cand = (probes.join(cells_ref.select("nid", "nlabel", "rx", "c1", "c2"), ["c1", "c2"])
-                .select("qid", "nid", "nlabel", squared_distance(F.col("qx"), F.col("rx")).alias("dist2")))
-        if not final:
-            cand = cand.where(F.col("dist2") <= F.lit(radius * radius))
+        cand = _search_cells(probes, cells_ref, k, None if final else radius, key_type, label_type)
         w = Window.partitionBy("qid").orderBy("dist2", "nid")
         ranked = (cand.withColumn("rank", F.row_number().over(w))
-                  .withColumn("n_cand", F.count(F.lit(1)).over(Window.partitionBy("qid"))))
+                  .withColumn("n_cand", F.sum("n_within").over(Window.partitionBy("qid"))))
         ok = F.lit(True) if final else (F.col("n_cand") >= k)
         done = (ranked.where(ok & (F.col("rank") <= k))
                 .select("qid", "nid", "nlabel", "dist2", "rank").checkpoint(eager=True))
