@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.operators.features import MAX_VOCABULARY
+
 IMAGE_DAYS = 7          # slots 0..6 hold the first week
 IMAGE_HEIGHT = 30       # padded network input height
 IMAGE_WIDTH = 10        # features kept in the network input
@@ -100,7 +102,9 @@ def slot_cells(slots: DataFrame, shares: DataFrame, vocab: DataFrame) -> DataFra
     The day that fills a slot is its latest day (gap 7 beats gap 6).
     """
     winners = slots.groupBy("id", "slot").agg(F.max("day").alias("day"))
-    ords = F.broadcast(vocab.select("feature_name", "feature_ord"))
+    ords = vocab.select("feature_name", "feature_ord")
+    if ords.count() <= MAX_VOCABULARY:
+        ords = F.broadcast(ords)
     return (winners.join(shares, ["id", "day"])
             .join(ords, "feature_name")
             .select("id", "slot", "feature_ord",
