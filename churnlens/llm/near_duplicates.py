@@ -5,12 +5,11 @@ of its word shingles have it set.  Documents whose fingerprints differ in at mos
 ``DISTANCE`` bits are linked, and everything linked directly or through others is
 one group.
 
-To find all links, a fingerprint is cut into six segments.  At most four differing
-bits leave at least two segments equal and spread the rest, so that for one of
-eight combinations (``LAYOUT``) one segment is equal and two others together
-differ in at most one bit.  Each combination gives keys from the equal segment and
-the nearby Golay codewords of the other two; fingerprints that share a key are
-compared.
+To find all links, a fingerprint is cut into seven segments.  At most four differing
+bits leave at least three segments equal, and for one of the combinations in
+``LAYOUT`` two segments are equal and two others together differ in at most one
+bit.  Each combination gives keys from the equal segments and the nearby Golay
+codewords of the other two; fingerprints that share a key are compared.
 
 A large set of near copies shares its keys.  It is first chained along the sorted
 fingerprints of each key; after that only fingerprints outside a key's largest
@@ -36,10 +35,14 @@ from churnlens.llm.tables import read_table, stored, text_key
 SHINGLE = 4
 DISTANCE = 4
 SEED = 42
-#: First bit and width of the six segments.
-SEGMENTS = [(0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10)]
-#: Equal segment, and the two that together differ in at most one bit.
-LAYOUT = [(0, 1, 2), (3, 4, 5), (1, 2, 4), (4, 0, 5), (2, 3, 5), (3, 0, 1), (2, 0, 4), (5, 0, 1)]
+#: First bit and width of the seven segments.
+SEGMENTS = [(0, 10), (10, 9), (19, 9), (28, 9), (37, 9), (46, 9), (55, 9)]
+#: Two equal segments, and two that together differ in at most one bit.
+LAYOUT = [
+    (0, 1, 2, 3), (0, 1, 4, 6), (0, 2, 4, 5), (0, 3, 1, 4), (0, 3, 5, 6), (0, 4, 5, 6),
+    (1, 2, 5, 6), (1, 3, 4, 5), (1, 4, 2, 6), (1, 5, 0, 4), (2, 3, 0, 1), (2, 3, 4, 5),
+    (2, 6, 0, 4), (3, 6, 1, 4), (3, 6, 2, 5), (4, 5, 2, 3), (5, 6, 0, 4), (5, 6, 1, 2),
+]
 
 
 def simhash(text: str, shingle: int = SHINGLE) -> int:
@@ -76,9 +79,9 @@ def fuzzy_keys(fingerprint: pd.Series) -> pd.Series:
     bits = fingerprint.to_numpy(dtype=np.int64).view(np.uint64)
     part = [((bits >> np.uint64(at)) & np.uint64((1 << width) - 1)).astype(np.int64) for at, width in SEGMENTS]
     keys = []
-    for i, (same, low, high) in enumerate(LAYOUT):
-        near = codeword_keys(part[low] | part[high] << 11)
-        keys.append(np.where(near < 0, -1, (i << 23 | part[same][:, None] << 12) + near))
+    for i, (same, equal, low, high) in enumerate(LAYOUT):
+        near = codeword_keys(part[low] | part[high] << SEGMENTS[low][1])
+        keys.append(np.where(near < 0, -1, (i << 32 | part[same][:, None] << 22 | part[equal][:, None] << 12) + near))
     return pd.Series([row[row >= 0] for row in np.concatenate(keys, axis=1)])
 
 

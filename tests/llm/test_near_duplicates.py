@@ -41,9 +41,9 @@ def test_codewords_are_shared_within_one_bit():
 
 def test_layout_covers_every_spread_of_the_distance():
     assert sum(width for _, width in SEGMENTS) == 64
-    for spread in itertools.product(range(DISTANCE + 1), repeat=6):
+    for spread in itertools.product(range(DISTANCE + 1), repeat=7):
         if sum(spread) == DISTANCE:
-            assert any(spread[a] == 0 and spread[b] + spread[c] <= 1 for a, b, c in LAYOUT), spread
+            assert any(spread[a] == spread[b] == 0 and spread[c] + spread[d] <= 1 for a, b, c, d in LAYOUT), spread
 
 
 def test_components_of_chains_and_stars(spark):
