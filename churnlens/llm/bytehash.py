@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -68,6 +69,12 @@ def blocks(texts: Iterable[bytes], size: int = BLOCK_BYTES) -> Iterator[tuple[in
         yield first, part
 
 
+def slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """A batch in short parts, so that few texts are held as Python objects at once."""
+    for at in range(0, batch.num_rows, rows):
+        yield batch.slice(at, rows)
+
+
 def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The texts with a line feed after each, as one byte array, and where each begins (one more entry at the end)."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)

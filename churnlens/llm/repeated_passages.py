@@ -39,7 +39,9 @@ BITS = 1 << 25
 #: Longer texts are searched in overlapping parts of this many bytes.
 PART_BYTES = 1 << 22
 #: Bytes of text whose strings are sorted together, if no single anchor needs more.
-SORTED_BYTES = 1 << 21
+SORTED_BYTES = 1 << 19
+#: Bytes of text whose anchors are searched together.
+BLOCK_BYTES = 1 << 19
 PLACE_BITS = np.uint64(24)
 
 AROUND = "head binary, anchor bigint, a bigint, b bigint, start bigint, around binary"
@@ -49,7 +51,7 @@ def _parts(texts: list[bytes], length: int) -> Iterator[tuple[list[int], list[in
     """Blocks of texts: their numbers, where each part begins in its text, and the parts."""
     cut = [(i, at, text[at:at + PART_BYTES + length - 1]) for i, text in enumerate(texts)
            for at in range(0, max(1, len(text) - length + 1), PART_BYTES)]
-    for first, block in bh.blocks(part for _, _, part in cut):
+    for first, block in bh.blocks((part for _, _, part in cut), BLOCK_BYTES):
         numbers, begins, _ = zip(*cut[first:first + len(block)])
         yield list(numbers), list(begins), block
 
@@ -124,7 +126,7 @@ def _around_repeated(docs: DataFrame, bits, length: int, gram: int) -> DataFrame
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(bits.value, np.uint8)
         met: Counter = Counter()
-        for batch in batches:
+        for batch in (part for whole in batches for part in bh.slices(whole)):
             keys, texts = [], []
             for a, b, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 met[a, b] += 1
@@ -175,7 +177,7 @@ def _repeated_ranges(length: int):
                 [pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * 4)], names=["a", "b", "start", "end"])
 
         held, size = [], 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in bh.slices(whole)):
             for row in zip(*(batch.column(i).to_pylist() for i in range(5))):
                 if size >= SORTED_BYTES and row[0] != held[-1][0]:
                     yield found(held)
@@ -224,8 +226,12 @@ def remove_repeated(docs: DataFrame, text: str = "text", length: int = LENGTH, g
     rest = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in added]
     without = F.pandas_udf(_without, "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").asNondeterministic()
     joined = docs.withColumn("_key", text_key(F.col(text))).join(spans, "_key", "left")
-    return joined.select(*rest, without(F.col(text), F.col("_spans")).alias("_w")).select(
-        *rest, *[F.col(f"_w.{c}").alias(c) for c in added])
+    whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    cut = without(F.when(F.col("_spans").isNotNull(), F.col(text)), F.col("_spans"))  # only texts with repeats travel
+    untouched = F.struct(F.octet_length(whole).cast("bigint").alias("n_bytes"), F.lit(0).cast("bigint").alias("n_removed"),
+                         F.lit(0).cast("bigint").alias("n_spans"), whole.alias("kept"))
+    return joined.select(*rest, "_spans", untouched.alias("_u"), cut.alias("_w")).select(
+        *rest, *[F.when(F.col("_spans").isNull(), F.col(f"_u.{c}")).otherwise(F.col(f"_w.{c}")).alias(c) for c in added])
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
