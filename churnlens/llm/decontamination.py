@@ -180,6 +180,13 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                     F.coalesce("spans", F.array().cast("array<struct<start: bigint, end: bigint>>")).alias("spans")))
 
 
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without the rows that share a passage with a benchmark item; columns stay as they are."""
+    keyed = docs.withColumn("_key", text_key(F.col(text)))
+    found = benchmark_overlap(docs.select(text), benchmark, text).where("n_hit > 0").select(F.col("text_key").alias("_hit"))
+    return keyed.join(stored(found.distinct(), "contaminated_texts"), F.col("_key") == F.col("_hit"), "left_anti").drop("_key")
+
+
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: words, words shared with benchmark items, and a digest of the ids of those items."""
     found = benchmark_overlap(read_table(spark, folder, "documents").select("doc_id", "text"),

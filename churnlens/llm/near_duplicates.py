@@ -10,10 +10,6 @@ bits leave at least three segments equal, and for one of the combinations in
 ``LAYOUT`` two segments are equal and two others together differ in at most one
 bit.  Each combination gives keys from the equal segments and the nearby Golay
 codewords of the other two; fingerprints that share a key are compared.
-
-A large set of near copies shares its keys.  It is first chained along the sorted
-fingerprints of each key; after that only fingerprints outside a key's largest
-group are compared with the rest, so pairs inside a group are never listed.
 """
 
 from __future__ import annotations
@@ -24,11 +20,10 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlens.llm.components import connected_components
+from churnlens.llm.components import groups_within
 from churnlens.llm.golay import codeword_keys
 from churnlens.llm.tables import read_table, stored, text_key
 
@@ -85,36 +80,6 @@ def fuzzy_keys(fingerprint: pd.Series) -> pd.Series:
     return pd.Series([row[row >= 0] for row in np.concatenate(keys, axis=1)])
 
 
-def _within(a: str, b: str):
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= DISTANCE
-
-
-def fingerprint_groups(distinct: DataFrame) -> DataFrame:
-    """For distinct fingerprints (column ``fp``), those with links and their group (node, component)."""
-    by_key = W.partitionBy("key")
-    shared = stored(distinct.select("fp", F.explode(fuzzy_keys("fp")).alias("key"))
-                    .withColumn("previous", F.lag("fp").over(by_key.orderBy("fp")))
-                    .withColumn("next", F.lead("fp").over(by_key.orderBy("fp")))
-                    .where("previous is not null or next is not null").drop("next"), "fingerprint_keys")
-    chained = connected_components(
-        shared.where(_within("fp", "previous")).select(F.col("fp").alias("a"), F.col("previous").alias("b")))
-
-    placed = stored(shared.select("key", "fp").join(chained.withColumnRenamed("node", "fp"), "fp", "left")
-                    .select("key", "fp", F.coalesce("component", "fp").alias("component")), "fingerprint_keys")
-    sizes = placed.groupBy("key", "component").count()
-    largest = (sizes.groupBy("key").agg(F.max(F.struct("count", "component")).alias("m"), F.count("*").alias("n"))
-               .where("n > 1").select("key", F.col("m.component").alias("largest")))
-    mixed = placed.join(largest, "key")
-    outside = mixed.where("component <> largest").select("key", F.col("fp").alias("fp2"), F.col("component").alias("component2"))
-    across = (mixed.join(outside, "key").where((F.col("component") != F.col("component2")) & _within("fp", "fp2"))
-              .select(F.col("component").alias("a"), F.col("component2").alias("b")))
-    merged = connected_components(across)
-    return stored(
-        chained.select("node", "component").union(merged.select("node", F.col("node").alias("component"))).distinct()
-        .join(merged.select(F.col("node").alias("component"), F.col("component").alias("top")), "component", "left")
-        .select("node", F.coalesce("top", "component").alias("component")).distinct(), "fingerprint_groups")
-
-
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           shingle: int = SHINGLE) -> DataFrame:
     """Every row's id, ``text_key``, ``fingerprint`` and ``component_id``, the smallest id in its group.
@@ -126,7 +91,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     rows = stored(docs.select(F.col(doc_id).alias("doc_id"), text_key(F.col(text)).alias("text_key"),
                               fingerprints(shingle)(text).alias("fp")), "fingerprints")
     distinct = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    groups = fingerprint_groups(distinct).withColumnRenamed("node", "fp")
+    groups = groups_within(distinct, fuzzy_keys("fp"), DISTANCE).withColumnRenamed("node", "fp")
     placed = distinct.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     ids = placed.select("fp", "component").join(smallest, "component").select("fp", "component_id")

@@ -4,9 +4,9 @@ import random
 import numpy as np
 import xxhash
 
-from churnlens.llm.components import connected_components
+from churnlens.llm.components import connected_components, groups_within
 from churnlens.llm.golay import codeword_keys
-from churnlens.llm.near_duplicates import (DISTANCE, LAYOUT, SEGMENTS, fingerprint_groups,
+from churnlens.llm.near_duplicates import (DISTANCE, LAYOUT, SEGMENTS, fuzzy_keys,
                                            keep_one_per_group, near_duplicate_groups)
 
 
@@ -72,7 +72,8 @@ def test_groups_of_random_fingerprints(spark):
     signed = [m - (1 << 64 if m >> 63 else 0) for m in marks]
     links = [(a, b) for a, b in itertools.combinations(signed, 2) if ((a ^ b) & (1 << 64) - 1).bit_count() <= DISTANCE]
     want = groups_of(signed, links)
-    got = {r.node: r.component for r in fingerprint_groups(spark.createDataFrame([(s,) for s in signed], "fp long")).collect()}
+    distinct = spark.createDataFrame([(s,) for s in signed], "fp long")
+    got = {r.node: r.component for r in groups_within(distinct, fuzzy_keys("fp"), DISTANCE).collect()}
     same = lambda low: {frozenset(k for k in signed if low.get(k, k) == v) for v in {low.get(k, k) for k in signed}}
     assert same(got) == same(want)
     assert len(links) > 100
