@@ -20,7 +20,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from churnlens.llm import bytehash as bh
-from churnlens.llm.tables import held_out, read_table
+from churnlens.llm.tables import held_out, read_table, small_batches
 from churnlens.llm.tokenizer import tokenizer_folder
 
 UNKNOWN = "und"
@@ -36,7 +36,7 @@ LONGEST_WORD = 31
 #: Share of probability spread evenly, so that no piece is impossible.
 SMOOTHING = 1e-3
 #: Bytes of text whose distinct words are scored together.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 LETTER_BYTE = np.zeros(256, dtype=bool)
 LETTER_BYTE[ord("a"):ord("z") + 1] = LETTER_BYTE[0x80:] = True
@@ -161,7 +161,7 @@ def text_likelihoods(texts: list[bytes], model: Model) -> np.ndarray:
     sizes = (ends - starts)[first]
     for low, high in ((0, 6), (6, 12), (12, LONGEST_WORD)):  # words of like length share a table
         group = np.flatnonzero((sizes > low) & (sizes <= high))
-        for part in np.array_split(group, max(1, len(group) // 50_000)):
+        for part in np.array_split(group, max(1, len(group) // 20_000)):
             table = _word_bytes(data, starts[first[part]], ends[first[part]])
             scores[part] = word_likelihoods(table, model.pieces, model.probabilities)
     for k in range(len(model.languages)):
@@ -175,6 +175,7 @@ def identify(model: Model, spark: SparkSession):
     Null texts, texts without a letter, and all texts if nothing was learned, give
     ``und`` with score 0.  Of equally likely languages the first by name wins.
     """
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.tables import read_table
+from churnlens.llm.tables import read_table, small_batches
 from churnlens.llm.tokenizer import byte_bpe, tokenizer_folder
 
 WINDOW = 2048
@@ -143,6 +143,7 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: in
     Null and empty texts have only the end id; rows with null or repeated ids are
     packed like any other; other columns are not read.
     """
+    small_batches(docs.sparkSession)
     folder = tokenizer_folder(tokenizer)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

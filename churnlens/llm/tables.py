@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.session import new_work_dir
 
 
+#: Bytes of rows that reach Python at a time.
+BATCH_BYTES = 8 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Send rows to Python in batches of ``BATCH_BYTES`` at most, unless the session has smaller ones.
+
+    Texts differ in length a thousandfold, so a limit on the number of rows alone
+    does not bound a worker's memory.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(re.match("[0-9]*", spark.conf.get(setting))[0] or 0) > BATCH_BYTES:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The parquet table ``name`` of a data folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -19,6 +36,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     Later steps read the files instead of repeating the work, also after an
     executor is lost.
     """
+    small_batches(df.sparkSession)
     path = new_work_dir(df.sparkSession, job)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
