@@ -16,7 +16,7 @@ DAY_US = 86_400_000_000
 HALF_DAY_US = 43_200_000_000
 
 # Text layout of the export dates: 'yyyy-MM-dd HH:mm:ss', 24-hour clock.
-EXACT_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+EXACT_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _c(col) -> Column:

@@ -121,7 +121,7 @@ def _cell_vector(users: DataFrame, cells: DataFrame, width: int, height: int,
         F.map_from_entries(F.collect_list(F.struct("k", "intensity"))).alias("cells"))
     joined = users.select("id").join(per_user, "id", "left")
     vec = F.transform(F.sequence(F.lit(0), F.lit(width * height - 1)),
-                      lambda i: F.coalesce(F.try_element_at(F.col("cells"), i), F.lit(0)).cast("int"))
+                      lambda i: F.coalesce(F.try_element_at(F.col("cells"), i), F.lit(0)).cast("bigint"))
     return joined.select("id", vec.alias("vec"))
 
 
@@ -137,11 +137,20 @@ def dense_image(users: DataFrame, cells: DataFrame, vocab_size: int) -> DataFram
 
 
 def image_vectors(users: DataFrame, cells: DataFrame) -> DataFrame:
-    """(id, vec array<int>): the 30 x 10 network image, flattened row-major."""
+    """(id, vec array<bigint>): the 30 x 10 network image, flattened row-major."""
     return _cell_vector(users, cells, IMAGE_WIDTH, IMAGE_HEIGHT,
                         F.col("feature_ord") < IMAGE_WIDTH)
 
 
+def storable(vectors: DataFrame) -> DataFrame:
+    """Images as array<int>; an intensity beyond that type's range becomes its nearest limit.
+
+    Only days whose durations all but cancel out have such intensities.
+    """
+    low, high = F.lit(-(1 << 31)).cast("bigint"), F.lit((1 << 31) - 1).cast("bigint")
+    return vectors.withColumn("vec", F.transform("vec", lambda v: F.greatest(low, F.least(high, v)).cast("int")))
+
+
 def image_cells(vectors: DataFrame) -> DataFrame:
     """Explode flat images into (id, slot, feature_ord, intensity)."""
     return vectors.select("id", F.posexplode("vec").alias("pos", "v")).select(

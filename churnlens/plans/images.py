@@ -98,7 +98,7 @@ def user_image_one(spark: SparkSession, folder: str, uid: int | None = None) ->
 def image_store(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write every image as a flat vector to a parquet table and return the table read back."""
     target = target or new_work_dir(spark, "image_store")
-    sinks.write_image_table(image_vectors(spark, folder), target)
+    sinks.write_image_table(im.storable(image_vectors(spark, folder)), target)
     return sinks.read_image_table(spark, target)
 
 

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens.operators import images as im
 from churnlens.plans import images as jobs
 from churnlens.plans.reference_sql import reference_sql
 from tests.oracle import assert_same, duck
@@ -40,3 +41,11 @@ def test_shares_sum_to_one_without_unnamed_rows(spark, folder):
     shares = im.daily_feature_share(grain).join(unnamed, ["id", "day"], "left_anti")
     sums = shares.groupBy("id", "day").agg(F.sum("share").alias("s")).where(F.col("s").isNotNull())
     assert sums.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
+
+
+def test_durations_that_all_but_cancel_out(spark):
+    cells = spark.createDataFrame([(1, 0, 0, 10 ** 17), (1, 0, 1, -10 ** 17), (1, 1, 0, 5)],
+                                  "id long, slot int, feature_ord int, intensity long")
+    vectors = im.image_vectors(cells.select("id").distinct(), cells)
+    assert vectors.first()["vec"][:2] == [10 ** 17, -10 ** 17]
+    assert im.storable(vectors).first()["vec"][:2] == [2 ** 31 - 1, -2 ** 31]

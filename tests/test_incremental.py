@@ -6,7 +6,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens.functions.dates import parse_exact_timestamp
 from churnlens.plans import features as jobs
+from churnlens.sources.incremental import incremental_usage_load
 from churnlens.sources.tables import distinct_usage, load_folder
 from tests.oracle import compare
 
@@ -63,3 +65,17 @@ def test_upsert_ends_equal_to_feature_table(spark, folder):
     jobs.features_upsert(spark, folder, target, max_batches=20)
     final = jobs.features_upsert(spark, folder, target)
     assert not compare(final.collect(), jobs.features_rf(spark, folder).collect())
+
+
+def test_a_day_that_was_still_filling_is_loaded_again(spark, folder):
+    usage = load_folder(spark, folder).train_usage
+    day = usage.groupBy(F.to_date("logged_at").alias("d")).count().orderBy(F.desc("count")).first()["d"]
+    rows = usage.where(F.to_date("logged_at") == F.lit(day))
+    target = _fresh()
+    incremental_usage_load(spark, rows.where(F.hour("logged_at") < 12), target)
+    assert incremental_usage_load(spark, rows, target).count() == distinct_usage(rows).count()
+
+
+def test_dates_must_match_exactly(spark):
+    texts = spark.createDataFrame([("2025-03-01 10:00:00",), ("2025-03-01 10:00:00\n",)], "t string")
+    assert [r[0] is None for r in texts.select(parse_exact_timestamp("t")).collect()] == [False, True]
