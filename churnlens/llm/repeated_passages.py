@@ -12,21 +12,26 @@ many times, so only suffixes that can matter are sorted:
    partition, so nothing has to be compared across its borders.
 3. Inside a partition, all strings around an anchor are sorted by a hash of their
    bytes, and equal neighbours mark each other as repeated.
-4. The marked ranges of each text are merged and cut out.
-
-Which anchors are repeated is kept in a bit table of fixed size.  If it fills up,
-more text is sorted than needed, and the result stays the same.
+4. Text around an anchor that occurs very often, such as a line that thousands of
+   documents share, would fill one partition.  It is counted instead, in ever
+   smaller pieces, so that equal pieces combine before they are exchanged.
+5. The marked ranges of each text are merged and cut out.
+
+Which anchors are repeated, and which very often, is kept in bit tables of fixed
+size.  If they fill up, more text is sorted or counted than needed, and the result
+stays the same.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import bytehash as bh
@@ -34,8 +39,12 @@ from churnlens.llm.tables import read_table, stored, text_key
 
 LENGTH = 400
 GRAM = 64
-#: Slots of the bit table: 4 MB when sent to the executors.
+#: Slots of each bit table: 4 MB when sent to the executors.
 BITS = 1 << 25
+#: Text around anchors that occur more often than this is counted in pieces, not sorted in one partition.
+CROWD = 256
+#: Parts into which a piece is cut when equal and unequal text follow from the same middle.
+CUTS = 8
 #: Longer texts are searched in overlapping parts of this many bytes.
 PART_BYTES = 1 << 22
 #: Bytes of text whose strings are sorted together, if no single anchor needs more.
@@ -44,7 +53,8 @@ SORTED_BYTES = 1 << 19
 BLOCK_BYTES = 1 << 19
 PLACE_BITS = np.uint64(24)
 
-AROUND = "head binary, anchor bigint, a bigint, b bigint, start bigint, around binary"
+AROUND = ("head binary, anchor bigint, a bigint, b bigint, start bigint, around binary, "
+          "place bigint, crowded boolean")
 
 
 def _parts(texts: list[bytes], length: int) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
@@ -109,22 +119,28 @@ def anchors_of(length: int, gram: int):
     return F.pandas_udf(of, "array<bigint>").asNondeterministic()
 
 
-def _repeated_bits(hashes: DataFrame) -> bytes:
-    """Bit table of the hashes that occur more than once; at most BITS / 8 bytes reach the driver."""
+def _repeated_bits(hashes: DataFrame, crowd: int) -> tuple[bytes, bytes]:
+    """Bit tables of the hashes that occur more than once, and more than ``crowd`` times.
+
+    At most BITS / 4 bytes reach the driver.
+    """
     slot = F.col("hash").bitwiseAND(BITS - 1) + 1
+    place = F.bitmap_bit_position(slot)
     parts = (hashes.groupBy("hash").count().where("count > 1")
              .groupBy(F.bitmap_bucket_number(slot).alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
-    table = bytearray(BITS // 8)
+             .agg(F.bitmap_construct_agg(place).alias("repeated"),
+                  F.bitmap_construct_agg(F.when(F.col("count") > crowd, place)).alias("crowded")))
+    repeated, crowded = bytearray(BITS // 8), bytearray(BITS // 8)
     for r in parts.toLocalIterator():
-        table[(r["part"] - 1) * 4096:r["part"] * 4096] = r["bits"]
-    return bytes(table)
+        here = slice((r["part"] - 1) * 4096, r["part"] * 4096)
+        repeated[here], crowded[here] = r["repeated"], r["crowded"]
+    return bytes(repeated), bytes(crowded)
 
 
 def _around_repeated(docs: DataFrame, bits, length: int, gram: int) -> DataFrame:
     """The text around each repeated anchor.  Of equal texts, a partition gives the first two."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.frombuffer(bits.value, np.uint8)
+        repeated, crowded = (np.frombuffer(table, np.uint8) for table in bits.value)
         met: Counter = Counter()
         for batch in (part for whole in batches for part in bh.slices(whole)):
             keys, texts = [], []
@@ -136,13 +152,16 @@ def _around_repeated(docs: DataFrame, bits, length: int, gram: int) -> DataFrame
             for numbers, begins, block in _parts(texts, length):
                 text, hashes, place, first, last = find_anchors(block, length, gram)
                 slot = (hashes & np.uint64(BITS - 1)).astype(np.int64)
-                hit = np.flatnonzero(table[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
-                rows = [(block[t][p:p + 8], h, *keys[numbers[t]], begins[t] + f, block[t][f:e + length])
-                        for t, h, p, f, e in zip(*(x[hit].tolist() for x in (text, hashes.view(np.int64), place, first, last)))]
+                byte, bit = slot >> 3, (slot & 7).astype(np.uint8)
+                hit = np.flatnonzero(repeated[byte] >> bit & 1)
+                many = (crowded[byte] >> bit & 1).astype(bool)
+                rows = [(block[t][p:p + 8], h, *keys[numbers[t]], begins[t] + f, block[t][f:e + length], begins[t] + p, m)
+                        for t, h, p, f, e, m in zip(*(x[hit].tolist() for x in (
+                            text, hashes.view(np.int64), place, first, last, many)))]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    types = [pa.binary(), *[pa.int64()] * 4, pa.binary()]
+    types = [pa.binary(), *[pa.int64()] * 4, pa.binary(), pa.int64(), pa.bool_()]
     names = [part.split()[0] for part in AROUND.split(", ")]
     return docs.mapInArrow(cut, AROUND)
 
@@ -190,6 +209,49 @@ def _repeated_ranges(length: int):
     return search
 
 
+def _pieces(around: DataFrame, size: int, length: int, gram: int) -> DataFrame:
+    """Cut texts around anchors into pieces that hold up to ``size`` strings each.
+
+    Strings are dealt to pieces by their distance from the anchor.  ``middle`` stands
+    for the bytes that all strings of a piece have in common, ``whole`` for all its
+    bytes: equal strings lie in pieces of equal ``middle``.
+    """
+    back = F.col("place") - F.col("start")  # distance of the first string; the last one is the nearest
+    near = back - (F.octet_length("around") - length)
+    low = F.col("piece") * size
+    high = F.least(low + size - 1, F.lit(length - gram))
+    begin = F.greatest(F.lit(0), back - high)
+    end = back - F.greatest(near, low) + length
+
+    def cut(begin: Column, end: Column) -> Column:
+        return F.col("around").substr((begin + 1).cast("int"), (end - begin).cast("int"))
+
+    return (around.withColumn("piece", F.explode(F.sequence(F.floor(near / size), F.floor(back / size))))
+            .select("anchor", "a", "b", "place", (F.col("start") + begin).alias("start"), cut(begin, end).alias("around"),
+                    F.xxhash64("anchor", "piece", cut(back - low, back - high + length)).alias("middle"))
+            .withColumn("whole", F.xxhash64(F.lit(1), "around")))
+
+
+def _crowded_ranges(around: DataFrame, length: int, gram: int) -> DataFrame:
+    """Ranges of repeated bytes around anchors that occur very often.
+
+    A piece that occurs twice is repeated as a whole.  Where different pieces have the
+    same middle, one of each kind is cut into smaller pieces, down to single strings.
+    """
+    size, found = length - gram + 1, []
+    while True:
+        pieces = _pieces(around, size, length, gram)
+        row = F.struct("anchor", "a", "b", "place", "start", "around")
+        kinds = stored(pieces.groupBy("middle", "whole").agg(F.count("*").alias("n"), F.first(row).alias("row")), "passage_pieces")
+        found.append(pieces.join(kinds.where("n > 1").select("middle", "whole"), ["middle", "whole"])
+                     .select("a", "b", "start", (F.col("start") + F.octet_length("around")).alias("end")))
+        if size == 1:
+            return reduce(DataFrame.union, found)
+        mixed = kinds.groupBy("middle").count().where("count > 1").select("middle")
+        around = kinds.join(mixed, "middle").select("row.*")
+        size = -(-size // CUTS)
+
+
 def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
     for text, ranges in zip(texts, spans):
@@ -205,7 +267,8 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeated(docs: DataFrame, text: str = "text", length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def remove_repeated(docs: DataFrame, text: str = "text", length: int = LENGTH, gram: int = GRAM,
+                    crowd: int = CROWD) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the remaining UTF-8 bytes.
 
     Columns of these names are replaced.  A cut may fall inside a character, so
@@ -214,13 +277,16 @@ def remove_repeated(docs: DataFrame, text: str = "text", length: int = LENGTH, g
     """
     spark = docs.sparkSession
     hashes = docs.select(F.explode(anchors_of(length, gram)(text)).alias("hash"))
-    bits = spark.sparkContext.broadcast(_repeated_bits(hashes))
+    bits = spark.sparkContext.broadcast(_repeated_bits(hashes, crowd))
     keyed = docs.select(text_key(F.col(text)).alias("k"), F.col(text).alias("text")).select("k.a", "k.b", "text")
     around = stored(_around_repeated(keyed, bits, length, gram), "repeated_anchors")
-    ranges = (around.repartitionByRange("head", "anchor").sortWithinPartitions("anchor")
+    ranges = (around.where("not crowded").repartitionByRange("head", "anchor").sortWithinPartitions("anchor")
               .select("anchor", "a", "b", "start", "around")
-              .mapInArrow(_repeated_ranges(length), "a bigint, b bigint, start bigint, end bigint").distinct())
-    spans = ranges.groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
+              .mapInArrow(_repeated_ranges(length), "a bigint, b bigint, start bigint, end bigint"))
+    crowded = around.where("crowded")
+    if not crowded.isEmpty():
+        ranges = ranges.union(_crowded_ranges(crowded, length, gram))
+    spans = ranges.distinct().groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
     spans = stored(spans.select(F.struct("a", "b").alias("_key"), "_spans"), "repeated_ranges")
     added = ["n_bytes", "n_removed", "n_spans", "kept"]
     rest = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in added]

@@ -36,10 +36,10 @@ def texts(seed):
 
 
 def test_equals_counting_every_string(spark):
-    for seed in (1, 2):
+    for seed, crowd in ((1, repeated_passages.CROWD), (2, repeated_passages.CROWD), (1, 1), (2, 6)):
         rows = texts(seed)
         docs = spark.createDataFrame([(i if i % 7 else None, t, "x") for i, t in enumerate(rows)], "doc_id long, text string, Kept string")
-        got = remove_repeated(docs, length=40, gram=8)
+        got = remove_repeated(docs, length=40, gram=8, crowd=crowd)
         assert got.columns == ["doc_id", "text", "n_bytes", "n_removed", "n_spans", "kept"]
         result = [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got.collect()]
         assert sorted(result) == sorted(brute(rows, 40))
