@@ -248,7 +248,7 @@ def _crowded_ranges(around: DataFrame, length: int, gram: int) -> DataFrame:
         if size == 1:
             return reduce(DataFrame.union, found)
         mixed = kinds.groupBy("middle").count().where("count > 1").select("middle")
-        around = kinds.join(mixed, "middle").select("row.*")
+        around = stored(kinds.join(mixed, "middle").select("row.*"), "passage_pieces")
         size = -(-size // CUTS)
 
 
