@@ -32,11 +32,11 @@ def duplicate_ids(users: DataFrame, cohort: str) -> DataFrame:
 
 def orphan_usage(usage: DataFrame, users: DataFrame, cohort: str) -> DataFrame:
     """Usage ids absent from the users table, with their volume and time span."""
-    return (usage.join(users.select("id"), "id", "left_anti")
-            .groupBy("id")
+    return (usage.groupBy("id")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.min("end_use_date").alias("first_use"),
                  F.max("end_use_date").alias("last_use"))
+            .join(users.select("id"), "id", "left_anti")
             .select(F.lit(cohort).alias("cohort"), "id", "n_rows", "first_use", "last_use"))
 
 
@@ -44,5 +44,5 @@ def users_without_usage(users: DataFrame, usage: DataFrame, cohort: str) -> Data
     """Distinct users that never occur in the usage log."""
     churned = F.col("churned") if "churned" in users.columns else F.lit(None).cast("int")
     return (users.select("id", churned.alias("churned")).distinct()
-            .join(usage.select("id"), "id", "left_anti")
+            .join(usage.select("id").distinct(), "id", "left_anti")
             .select(F.lit(cohort).alias("cohort"), "id", "churned"))

@@ -14,8 +14,8 @@ fixed once, kept with the model, and reused to score other users, so test
 features always line up with training features.
 
 Plan shape: the log is deduplicated once, joined to the users' subscription
-dates (AQE broadcasts the user side when it is small, else a sort-merge
-join whose skewed partitions AQE splits), and pre-aggregated to an
+dates (AQE broadcasts the user side when it is small, else each account's
+rows are dealt to several partitions), and pre-aggregated to an
 ``(id, feature_name, day_idx)`` grain.  Every per-user aggregate is then
 computed from that much smaller grain.
 """
@@ -31,6 +31,8 @@ from churnlens.sources.tables import distinct_usage
 
 # Largest vocabulary accepted; the same bound Spark puts on pivot values.
 MAX_VOCABULARY = 10_000
+# Partitions that share the usage rows of one account when they are joined to the users.
+ACCOUNT_PARTS = 32
 
 
 def vocabulary(usage: DataFrame, max_size: int = MAX_VOCABULARY) -> list[str]:
@@ -61,12 +63,16 @@ def with_day_idx(usage: DataFrame, users: DataFrame) -> DataFrame:
     """Usage rows with ``day_idx`` = nearest whole days since the user's subscription.
 
     Null when the id is absent from ``users`` or its subscription date is
-    null.  ``users`` must hold one row per id.
+    null.  ``users`` must hold one row per id.  One account can hold a tenth of
+    all usage, so the join key has a part number beside the id, and every user
+    row is repeated for each part.
     """
-    subs = users.select("id", "subscription_date")
-    return (usage.join(subs, "id", "left")
+    part = F.pmod(F.xxhash64("feature_name", "end_use_date"), F.lit(ACCOUNT_PARTS)).cast("int")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(ACCOUNT_PARTS - 1)))
+    subs = users.select("id", "subscription_date", parts.alias("_part"))
+    return (usage.withColumn("_part", part).join(subs, ["id", "_part"], "left")
             .withColumn("day_idx", nearest_days("subscription_date", "end_use_date"))
-            .drop("subscription_date"))
+            .drop("subscription_date", "_part"))
 
 
 def usage_grain(usage: DataFrame, users: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:

@@ -77,7 +77,7 @@ def image_users(users: DataFrame, usage: DataFrame) -> DataFrame:
     """(id, sub_day) of users with a parseable subscription date and some usage."""
     return (users.where(F.col("subscription_date").isNotNull())
             .select("id", F.to_date("subscription_date").alias("sub_day"))
-            .join(usage.select("id"), "id", "left_semi"))
+            .join(usage.select("id").distinct(), "id", "left_semi"))
 
 
 def active_user_days(usage: DataFrame) -> DataFrame:

@@ -199,9 +199,9 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 def eda_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes, logistic regression, RBF SVM, 1-NN and 5-NN on one hold-out, one report row each."""
     split = _materialised(eda_split(spark, folder))
-    found1, hold = _knn(split, 1)
-    knn1 = nn.vote(found1, hold)
-    runs = {"gnb": _gnb(split), "lr": _lr(split), "svm": _svm(split), "knn1": knn1, "knn5": _knn5(split)}
+    found, hold = _knn(split, 5)
+    runs = {"gnb": _gnb(split), "lr": _lr(split), "svm": _svm(split),
+            "knn1": nn.vote(found.where("rank = 1"), hold), "knn5": nn.vote(found, hold)}
     out = None
     for name, preds in runs.items():
         row = ev.model_report(_materialised(preds)).select(F.lit(name).alias("model"), "*")
