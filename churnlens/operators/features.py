@@ -59,20 +59,28 @@ def dense_counts(sparse, vocab: list[str]) -> Column:
     return F.map_from_arrays(keys, values)
 
 
-def with_day_idx(usage: DataFrame, users: DataFrame) -> DataFrame:
-    """Usage rows with ``day_idx`` = nearest whole days since the user's subscription.
+def with_subscription(usage: DataFrame, users: DataFrame) -> DataFrame:
+    """Usage rows with their user's ``subscription_date``, null when the id is absent from ``users``.
 
-    Null when the id is absent from ``users`` or its subscription date is
-    null.  ``users`` must hold one row per id.  One account can hold a tenth of
-    all usage, so the join key has a part number beside the id, and every user
-    row is repeated for each part.
+    ``users`` must hold one row per id.  One account can hold a tenth of all usage,
+    so the join key has a part number beside the id, and every user row is repeated
+    for each part.
     """
     part = F.pmod(F.xxhash64("feature_name", "end_use_date"), F.lit(ACCOUNT_PARTS)).cast("int")
     parts = F.explode(F.sequence(F.lit(0), F.lit(ACCOUNT_PARTS - 1)))
     subs = users.select("id", "subscription_date", parts.alias("_part"))
-    return (usage.withColumn("_part", part).join(subs, ["id", "_part"], "left")
+    return usage.withColumn("_part", part).join(subs, ["id", "_part"], "left").drop("_part")
+
+
+def with_day_idx(usage: DataFrame, users: DataFrame) -> DataFrame:
+    """Usage rows with ``day_idx`` = nearest whole days since the user's subscription.
+
+    Null when the id is absent from ``users`` or its subscription date is
+    null.
+    """
+    return (with_subscription(usage, users)
             .withColumn("day_idx", nearest_days("subscription_date", "end_use_date"))
-            .drop("subscription_date", "_part"))
+            .drop("subscription_date"))
 
 
 def usage_grain(usage: DataFrame, users: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:

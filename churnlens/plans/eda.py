@@ -72,3 +72,15 @@ def users_without_usage(spark: SparkSession, folder: str) -> DataFrame:
     t = load_folder(spark, folder)
     return (audits.users_without_usage(t.train_users, t.train_usage, "train")
             .unionByName(audits.users_without_usage(t.test_users, t.test_usage, "test")))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each weekly subscription cohort that still uses the app in later weeks."""
+    t = load_folder(spark, folder)
+    return eda.weekly_retention(t.train_usage, typed_users(t.train_users))
+
+
+def hour_profile_by_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours of use of churned and kept subscribers, every user weighing the same."""
+    t = load_folder(spark, folder)
+    return eda.hour_profile(distinct_usage(t.train_usage), t.train_users)

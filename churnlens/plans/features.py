@@ -70,6 +70,12 @@ def install_to_subscribe_months(spark: SparkSession, folder: str) -> DataFrame:
     return users.select("id", F.col("install_months").alias("months"))
 
 
+def delta_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of the install-to-subscription gaps of each training user, in 30-day months; 0 without dates."""
+    gaps = install_to_subscribe_months(spark, folder)
+    return gaps.groupBy("id").agg(F.coalesce(F.sum("months"), F.lit(0).cast("bigint")).alias("delta_date"))
+
+
 def days_since_subscription(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct usage row tagged with nearest whole days since subscription."""
     t = _train(spark, folder)

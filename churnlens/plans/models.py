@@ -14,7 +14,7 @@ from churnlens.operators.bayes import fit_gaussian_nb
 from churnlens.operators.sampling import hash_split
 from churnlens.session import ensure_checkpoint_dir, new_work_dir
 from churnlens.sources import sinks
-from churnlens.sources.tables import load_folder
+from churnlens.sources.tables import distinct_usage, load_folder, read_usage, read_users
 
 RF_EXTRA = ["accepted", "delta_date", "usage_duration", "busiest_day_events"]
 EDA_EXTRA = ["accepted", "delta_date"]
@@ -271,3 +271,49 @@ def leaderboard_export(spark: SparkSession, folder: str, target: str | None = No
     target = target or new_work_dir(spark, "leaderboard_export")
     sinks.write_leaderboard_tsv(model.transform(test), target)
     return sinks.read_leaderboard_tsv(spark, target)
+
+
+# ---------------------------------------------------------------- stored forest
+
+def store_forest(spark: SparkSession, folder: str, target: str, seed: int = RF_SEED) -> None:
+    """Write the training feature table, the feature names and the forest fitted on them under ``target``."""
+    t = load_folder(spark, folder)
+    vocab = fx.vocabulary(t.train_usage)
+    fx.rf_features(t.train_usage, t.train_users, vocab).write.parquet(f"{target}/features")
+    spark.createDataFrame([(vocab,)], "names array<string>").write.parquet(f"{target}/vocabulary")
+    labelled = spark.read.parquet(f"{target}/features").where("churned is not null")
+    ml.fit_forest(_model_rows(labelled, vocab, RF_EXTRA, True), seed=seed).write().save(f"{target}/forest")
+
+
+def score_with_stored_forest(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    """Score the test users with what :func:`store_forest` wrote, without the training tables.
+
+    ``n_known`` and ``n_unknown`` count a user's rows whose feature name the forest has and has not seen.
+    """
+    forest = RandomForestClassificationModel.load(f"{source}/forest")
+    vocab = spark.read.parquet(f"{source}/vocabulary").first()["names"]
+    usage = read_usage(spark, f"{folder}/test_usage.parquet")
+    users = read_users(spark, f"{folder}/test_users.parquet", labelled=False)
+    rows = _model_rows(fx.rf_features(usage, users, vocab, labelled=False), vocab, RF_EXTRA, False)
+    known = F.col("feature_name").isin(vocab)
+    seen = (distinct_usage(usage).where("feature_name is not null").groupBy("id")
+            .agg(F.count_if(known).alias("n_known"), F.count_if(~known).alias("n_unknown")))
+    return seen.join(ml.score(forest, rows, ["id"]), "id")
+
+
+def stored_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and store the forest once, then score the test users from the store alone."""
+    target = new_work_dir(spark, "stored_forest")
+    store_forest(spark, folder, target)
+    return score_with_stored_forest(spark, folder, target)
+
+
+def rf_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each input of the churn forest contributes to its splits, by name."""
+    target = new_work_dir(spark, "stored_forest")
+    store_forest(spark, folder, target)
+    forest = RandomForestClassificationModel.load(f"{target}/forest")
+    vocab = spark.read.parquet(f"{target}/vocabulary").first()["names"]
+    inputs = [("feature_count", name) for name in vocab] + [("summary", name) for name in RF_EXTRA]
+    rows = [(*named, float(part)) for named, part in zip(inputs, forest.featureImportances.toArray())]
+    return spark.createDataFrame(rows, "kind string, input string, importance double")

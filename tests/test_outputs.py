@@ -93,3 +93,20 @@ def test_minibatches_carry_the_drawn_image_and_label(spark, tiny):
     labels = {r.id: r.churned for r in images.image_labels(spark, tiny).collect()}
     assert all(len(r.vec) == 300 and list(r.vec) == [float(v) for v in store[r.id]] for r in batches)
     assert all(r.label == labels[r.id] for r in batches)
+
+
+def test_stored_forest_scores_without_training_tables(spark, tiny, tmp_path):
+    models.store_forest(spark, tiny, str(tmp_path / "store"))
+    for name in ("test_usage", "test_users"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = models.score_with_stored_forest(spark, str(tmp_path), str(tmp_path / "store")).collect()
+    named = distinct_usage(load_folder(spark, tiny).test_usage).where("feature_name is not null")
+    assert {r.id: r.n_known + r.n_unknown for r in rows} == {r.id: r["count"] for r in named.groupBy("id").count().collect()}
+    assert all(0 <= r.p_churn <= 1 for r in rows)
+
+
+def test_importances_name_every_input_and_sum_to_one(spark, tiny):
+    rows = models.rf_feature_importance(spark, tiny).collect()
+    assert {r.input for r in rows if r.kind == "summary"} == set(models.RF_EXTRA)
+    assert sorted(r.input for r in rows if r.kind == "feature_count") == fx.vocabulary(load_folder(spark, tiny).train_usage)
+    assert min(r.importance for r in rows) >= 0 and abs(sum(r.importance for r in rows) - 1) < 1e-9
