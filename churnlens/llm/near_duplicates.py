@@ -80,19 +80,28 @@ def fuzzy_keys(fingerprint: pd.Series) -> pd.Series:
     return pd.Series([row[row >= 0] for row in np.concatenate(keys, axis=1)])
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``doc_id``, ``text_key`` and ``fp``; and each distinct ``fp`` with its smallest id and its group.
+
+    A group's name, ``component``, is one of its fingerprints, so no two groups share it.
+    """
+    rows = stored(docs.select(F.col(doc_id).alias("doc_id"), text_key(F.col(text)).alias("text_key"),
+                              fingerprints(shingle)(text).alias("fp")), "fingerprints")
+    distinct = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
+    groups = groups_within(distinct, fuzzy_keys("fp"), DISTANCE).withColumnRenamed("node", "fp")
+    return rows, distinct.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           shingle: int = SHINGLE) -> DataFrame:
     """Every row's id, ``text_key``, ``fingerprint`` and ``component_id``, the smallest id in its group.
 
     Null and empty texts have fingerprint 0 and are linked like any other;
     repeated rows stay and share a group; null ids are never the smallest, so a
-    group without any id has a null ``component_id``.  Other columns are not read.
+    group without any id has a null ``component_id``.  Groups that share their
+    smallest id share their ``component_id``.  Other columns are not read.
     """
-    rows = stored(docs.select(F.col(doc_id).alias("doc_id"), text_key(F.col(text)).alias("text_key"),
-                              fingerprints(shingle)(text).alias("fp")), "fingerprints")
-    distinct = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    groups = groups_within(distinct, fuzzy_keys("fp"), DISTANCE).withColumnRenamed("node", "fp")
-    placed = distinct.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    rows, placed = _grouped(docs, doc_id, text, shingle)
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     ids = placed.select("fp", "component").join(smallest, "component").select("fp", "component_id")
     return (rows.join(ids, "fp")
@@ -104,10 +113,11 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """``docs`` with one row of each near-duplicate group: the one with the smallest id.
 
     Repeats of that row go too.  If a group has no id at all, the row with the
-    smallest text key stays.
+    smallest text key stays.  Ids need not be unique: unrelated texts under one id
+    are groups of their own.
     """
-    groups = near_duplicate_groups(docs, doc_id, text, shingle)
-    first = (groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("f"))
+    rows, placed = _grouped(docs, doc_id, text, shingle)
+    first = (rows.join(placed.select("fp", "component"), "fp").groupBy("component")
              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("m"))
              .select(F.col("m.doc_id").alias("_id"), F.col("m.text_key").alias("_key")))
     keyed = docs.withColumn("_key", text_key(F.col(text)))

@@ -111,3 +111,21 @@ def test_empty_and_group_without_ids(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (None, "quite another text here")], "doc_id long, text string")
     assert sorted(r.text for r in keep_one_per_group(docs).collect()) == ["a b c", "quite another text here"]
     assert keep_one_per_group(docs.limit(0)).count() == 0
+
+
+def test_unrelated_texts_under_one_id_all_stay(spark):
+    words = [f"{w}{i}" for i in range(40) for w in ("river", "stone")]
+    near = " ".join(words), " ".join(words).upper()
+    docs = spark.createDataFrame([(0, "a b c"), (0, "quite another text here"), (0, near[0]), (7, near[1]), (8, "one more")],
+                                 "doc_id long, text string")
+    assert sorted(r.text for r in keep_one_per_group(docs).collect()) == sorted(
+        ["a b c", "quite another text here", near[0], "one more"])
+
+
+def test_group_without_ids_keeps_one_row(spark):
+    words = [f"word{i}" for i in range(3000)]
+    texts = [" ".join(words), " ".join(words[:-1] + ["changed"])]
+    marks = [plain_simhash(t) for t in texts]
+    assert 0 < (marks[0] ^ marks[1]).bit_count() <= DISTANCE
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    assert keep_one_per_group(docs).count() == 1
