@@ -169,6 +169,21 @@ def text_likelihoods(texts: list[bytes], model: Model) -> np.ndarray:
     return total
 
 
+def _has_letter(text: str | None) -> bool:
+    return bool(text) and any(map(str.isalpha, text))
+
+
+def has_letter(spark: SparkSession):
+    """Column function: whether a text has a letter of any script; false for null."""
+    small_batches(spark)
+
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([_has_letter(t) for t in texts], dtype=bool)
+
+    return F.pandas_udf(of, "boolean")
+
+
 def identify(model: Model, spark: SparkSession):
     """Column function: the likeliest language of a text and its posterior probability.
 
@@ -180,7 +195,7 @@ def identify(model: Model, spark: SparkSession):
 
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            raw = [t.lower().encode() if t and any(map(str.isalpha, t)) else b"" for t in texts]
+            raw = [t.lower().encode() if _has_letter(t) else b"" for t in texts]
             names, scores = [], []
             for _, part in bh.blocks(raw, BLOCK_BYTES):
                 found = text_likelihoods(part, shared.value)

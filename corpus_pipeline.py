@@ -15,8 +15,13 @@ from churnlens.llm.tables import read_table, stored
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose text is in no language: null, empty, or without a letter."""
+    """Drops documents whose text is in no language: null, empty, or without a letter.
+
+    If no document says its language, none can be told apart, and every text with a letter stays.
+    """
     model = language.train(docs)
+    if not model.languages:
+        return docs.where(language.has_letter(spark)(F.col("text")))
     found = language.with_language(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
