@@ -15,11 +15,36 @@ LICENSES: list[tuple[str, str]] = [
                    "compliance with the License. You may obtain a copy of the License at"),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms "
+                         "of the GNU General Public License as published by the Free Software Foundation; either "
+                         "version 2 of the License, or (at your option) any later version."),
     ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                          "General Public License as published by the Free Software Foundation, either version 3 of the License, "
                          "or (at your option) any later version."),
+    ("LGPL-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
     ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-2.0-or-later", "This library is free software; you can redistribute it and/or modify it under the terms "
+                          "of the GNU Library General Public License as published by the Free Software Foundation; "
+                          "either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms "
+                          "of the GNU Library General Public License as published by the Free Software Foundation; "
+                          "either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under the terms "
+                          "of the GNU Lesser General Public License as published by the Free Software Foundation; "
+                          "either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-2.1-or-later", "This program is free software; you can redistribute it and/or modify it under the terms "
+                          "of the GNU Lesser General Public License as published by the Free Software Foundation; "
+                          "either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0-or-later", "This library is free software; you can redistribute it and/or modify it under the terms "
+                          "of the GNU Lesser General Public License as published by the Free Software Foundation; "
+                          "either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-3.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms "
+                          "of the GNU Lesser General Public License as published by the Free Software Foundation; "
+                          "either version 3 of the License, or (at your option) any later version."),
     ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms "
+                          "of the GNU Affero General Public License as published by the Free Software Foundation, "
+                          "either version 3 of the License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                      "that the following conditions are met"),

@@ -8,11 +8,15 @@ shingles.  Each of ``BANDS`` bands holds one minimum hash; that two sets with a
 quarter in common agree in none of 32 bands has a probability of 0.75^32 = 0.0001.
 
 For each window that shares a band with a template, the share of the template's
-shingles that stand in it is counted exactly, and ``CONTAINED`` of them make a match.
+shingles that stand in it is counted exactly, and ``CONTAINED`` of them make a match
+if the template's version numbers are among the matched words.  Wordings of related
+licenses differ in few words; a match whose words all belong to a better match of
+another license is left out.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -38,12 +42,26 @@ FACTORS = _random.integers(0, 2**63, BANDS, dtype=np.uint64) | np.uint64(1)
 WORD_BYTE = np.zeros(256, dtype=bool)
 WORD_BYTE[ord("0"):ord("9") + 1] = WORD_BYTE[ord("a"):ord("z") + 1] = WORD_BYTE[0x80:] = True
 
+#: A version number such as 2 or 2.1, from its first digit; years and other long numbers are none.
+VERSION = re.compile(rb"(?<![0-9]\.)[0-9]{1,2}(?:\.[0-9]{1,2})*(?![0-9a-z])")
+
 MATCHES = "array<struct<license: string, contained: double, start: bigint, end: bigint>>"
 
 
 class Template(NamedTuple):
     license: str
     shingles: np.ndarray
+    versions: frozenset[bytes]
+
+
+class Match(NamedTuple):
+    license: str
+    contained: float
+    #: First and last byte in the text.
+    start: int
+    end: int
+    #: Places of the matched shingles, counted in words.
+    places: np.ndarray
 
 
 class Words(NamedTuple):
@@ -67,6 +85,12 @@ def read_words(texts: list[bytes]) -> tuple[Words, np.ndarray]:
     return Words(starts, ends, owner, shingles), begin
 
 
+def versions_at(text: bytes, starts: np.ndarray) -> frozenset[bytes]:
+    """Version numbers that begin at the given bytes, without zeros at their end."""
+    found = (VERSION.match(text, at) for at in starts.tolist() if text[at:at + 1].isdigit())
+    return frozenset(re.sub(rb"(\.0+)+$", b"", m[0]) for m in found if m)
+
+
 def minimum_hashes(shingles: np.ndarray, band: int, unit: int) -> np.ndarray:
     """The band's smallest hash in every ``unit`` consecutive shingles."""
     hashes = (shingles ^ SHIFTS[band]) * FACTORS[band]
@@ -80,11 +104,14 @@ class Scanner:
     def __init__(self, templates: Sequence[tuple[str, str]]) -> None:
         self.by_size: dict[int, list[Template]] = defaultdict(list)
         for name, text in templates:
-            shingles = np.unique(read_words([text.encode().lower()])[0].shingles)
+            raw = text.encode().lower()
+            words, begin = read_words([raw])
+            shingles = np.unique(words.shingles)
             shingles = shingles[shingles != NEVER]
             if not len(shingles):
                 raise ValueError(f"a notice of {name} has fewer than {SHINGLE} words")
-            self.by_size[1 << int(len(shingles) - 1).bit_length()].append(Template(name, shingles))
+            self.by_size[1 << int(len(shingles) - 1).bit_length()].append(
+                Template(name, shingles, versions_at(raw, words.starts - begin[0])))
         #: For each size and band: a bit table of the templates' values, the values, and whose they are.
         self.bands = {}
         for size, group in self.by_size.items():
@@ -110,8 +137,8 @@ class Scanner:
                         found.add((size, t, i * unit, min(n, (i + 3) * unit if size > 1 else i + 1)))
         return found
 
-    def matches(self, texts: list[bytes]) -> Iterator[tuple[int, str, float, int, int]]:
-        """Text, license, contained share, and first and last byte of each notice; windows may report one twice."""
+    def matches(self, texts: list[bytes]) -> Iterator[tuple[int, Match]]:
+        """Text and match of each notice; windows may report one twice."""
         words, begin = read_words(texts)
         for size, t, first, last in self.windows(words):
             template = self.by_size[size][t]
@@ -119,15 +146,24 @@ class Scanner:
             for owner in np.unique(words.owner[places]).tolist():
                 own = places[words.owner[places] == owner]
                 share = len(np.unique(words.shingles[own])) / len(template.shingles)
-                if share >= CONTAINED:
-                    yield (owner, template.license, share, int(words.starts[own[0]] - begin[owner]),
-                           int(words.ends[own[-1] + SHINGLE - 1] - begin[owner]))
+                if share < CONTAINED:
+                    continue
+                starts = words.starts[np.unique(own[:, None] + np.arange(SHINGLE))] - begin[owner]
+                if template.versions <= versions_at(texts[owner], starts):
+                    yield owner, Match(template.license, share, int(starts[0]), int(words.ends[own[-1] + SHINGLE - 1] - begin[owner]), own)
+
+
+def _best(found: list[Match]) -> list[Match]:
+    """``found`` without matches whose words all belong to a better match of another license."""
+    return [m for m in found if not any(
+        o.license != m.license and o.contained > m.contained and o.start <= m.start and m.end <= o.end
+        and np.isin(m.places, o.places).all() for o in found)]
 
 
-def _merged(found: list[tuple[str, float, int, int]], text: bytes) -> list[dict]:
+def _merged(found: list[Match], text: bytes) -> list[dict]:
     """Overlapping matches of one license as one, with places in code points."""
     rows: list[dict] = []
-    for name, share, start, end in sorted(found, key=lambda x: (x[0], x[2], x[3])):
+    for name, share, start, end, _ in sorted(_best(found), key=lambda x: (x.license, x.start, x.end)):
         if rows and rows[-1]["license"] == name and start < rows[-1]["end"]:
             rows[-1]["end"] = max(end, rows[-1]["end"])
             rows[-1]["contained"] = max(share, rows[-1]["contained"])
@@ -144,8 +180,8 @@ def find_licenses(templates: Sequence[tuple[str, str]] = tuple(LICENSES)):
     ``templates`` are (license, wording) pairs of at least five words; they travel
     to the executors, so they should be a list that people keep, not a table that
     grows.  Null and empty texts have no notices.  Overlapping wordings of one
-    license, and its repeats within one window, are one notice; those of different
-    licenses are all reported.
+    license, and its repeats within one window, are one notice; of different licenses
+    that match the same words, the best match is reported.
     """
     templates = list(templates)
 
@@ -155,7 +191,7 @@ def find_licenses(templates: Sequence[tuple[str, str]] = tuple(LICENSES)):
             raw = [(t or "").encode().lower() for t in texts]
             found: list[list] = [[] for _ in raw]
             for first, part in bh.blocks(raw):
-                for owner, *match in scanner.matches(part):
+                for owner, match in scanner.matches(part):
                     found[first + owner].append(match)
             yield pd.Series([_merged(own, text) for own, text in zip(found, raw)], dtype=object)
 

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from churnlens.llm.licenses import NEVER, Scanner, _merged, find_licenses, read_
 def scan(texts):
     scanner, raw = Scanner(LICENSES), [t.encode().lower() for t in texts]
     found = [[] for _ in raw]
-    for owner, *match in scanner.matches(raw):
+    for owner, match in scanner.matches(raw):
         found[owner].append(match)
     return [_merged(own, text) for own, text in zip(found, raw)]
 
@@ -38,13 +39,28 @@ def test_agrees_with_comparing_every_window():
         texts.append(filler(rnd, 30) + " " + " ".join(words) + " " + filler(rnd, 30))
     for text, got in zip(texts, scan(texts)):
         have = read_words([text.encode().lower()])[0].shingles
-        want = set()
+        want = []
         for name, wording in LICENSES:
             own = read_words([wording.encode().lower()])[0].shingles
             own = np.unique(own[own != NEVER])
-            if np.isin(own, have).mean() >= 0.8:
-                want.add(name)
-        assert {m["license"] for m in got} == want
+            numbers = re.findall(r"[0-9.]*[0-9]", wording)
+            if np.isin(own, have).mean() >= 0.8 and all(n in re.findall(r"[0-9.]*[0-9]", text) for n in numbers):
+                want.append((name, np.isin(own, have).mean(), set(own) & set(have)))
+        best = {n for n, share, own in want if not any(n != m and more > share and own <= other for m, more, other in want)}
+        assert {m["license"] for m in got} == best, text
+
+
+@pytest.mark.parametrize("name, wording", LICENSES)
+def test_a_wording_gives_its_own_license_alone(name, wording):
+    assert [{m["license"] for m in got} for got in scan([wording, "Note 2: see page 3.\n" + wording + "\n2 files"])] == [{name}] * 2
+
+
+def test_versions_are_told_apart():
+    line = "Licensed under the GNU {}General Public License, version {}."
+    cases = {line.format("", "3"): ["GPL-3.0"], line.format("", "2.0"): ["GPL-2.0"], line.format("Lesser ", "2.1"): ["LGPL-2.1"],
+             line.format("", "3") + " 2 files. " + line.format("", "3"): ["GPL-3.0"],
+             line.format("", "3") + " " + line.format("", "2"): ["GPL-2.0", "GPL-3.0"]}
+    assert [sorted({m["license"] for m in got}) for got in scan(list(cases))] == list(cases.values())
 
 
 def test_odd_rows(spark):
