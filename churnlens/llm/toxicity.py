@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.tables import held_out, read_table, stored
 
-#: Labelled documents to learn from, about; a hash of the id picks them.
+#: Labelled documents to learn from, about, half of them toxic if there are so many; a hash of the id picks them.
 TRAINING_DOCUMENTS = 20_000
 #: An entry stands in this many toxic documents at least, and is this many times as frequent there.
 LEAST_DOCUMENTS, LEAST_RATIO = 3, 8.0
@@ -94,11 +94,18 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
     A document labelled more than once counts as toxic if any label says so; null
     labels and ids are left out.  Without toxic documents every score is low.
+    Toxic and other documents are drawn separately, so that rare ones are learned
+    from too; the intercept is then set to their true shares.
     """
     known = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("_id")).agg(
         F.max(label).alias("toxic"))
-    share = min(1.0, TRAINING_DOCUMENTS / max(1, known.count()))
-    picked = stored(known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share * 1_000_000), "toxicity_labels")
+    is_toxic = F.col("toxic") > 0
+    labelled = {r["bad"]: r["n"] for r in known.groupBy(is_toxic.alias("bad")).agg(F.count("*").alias("n")).collect()}
+    half = TRAINING_DOCUMENTS // 2
+    share = {bad: min(1.0, max(half, TRAINING_DOCUMENTS - labelled.get(not bad, 0)) / max(1, labelled.get(bad, 0)))
+             for bad in (True, False)}
+    drawn = F.pmod(F.xxhash64("_id"), F.lit(1_000_000_000)) < F.when(is_toxic, share[True] * 1e9).otherwise(share[False] * 1e9)
+    picked = stored(known.where(drawn), "toxicity_labels")
     rows = stored(docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")).join(picked, "_id"), "toxicity_texts")
 
     def entries(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -127,7 +134,9 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
     measured = rows.select("toxic", F.pandas_udf(features, "total double, density double")("text").alias("f")).select(
         "toxic", "f.total", "f.density").toPandas()
-    return Model(lexicon, _logistic(measured[["total", "density"]].to_numpy(), (measured["toxic"] > 0).to_numpy(float)))
+    logistic = _logistic(measured[["total", "density"]].to_numpy(), (measured["toxic"] > 0).to_numpy(float))
+    logistic[0] -= np.log(share[True] / share[False])
+    return Model(lexicon, logistic)
 
 
 def toxicity(model: Model, exceptions: Iterable[str] = EXCEPTIONS):
