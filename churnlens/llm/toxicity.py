@@ -67,13 +67,20 @@ def _automaton(lexicon: dict[str, float], exceptions: Iterable[str]) -> ahocoras
 
 
 def hit_features(automaton: ahocorasick.Automaton, text: str | None) -> tuple[float, float]:
-    """Sum of the weights of all hits outside exception phrases (its logarithm, from 0), and that sum per 100 words."""
+    """Sum of the weights of all hits outside exception phrases (its logarithm, from 0), and that sum per 100 words.
+
+    Of several entries that hit one word, the highest weight counts.
+    """
     folded = fold(text)
     if not len(automaton):
         return 0.0, 0.0
     found = [(end - length + 1, end, weight) for end, (length, weight) in automaton.iter(folded)]
     harmless = [(a, b) for a, b, weight in found if weight is None]
-    total = sum(w for a, b, w in found if w is not None and not any(x <= a and b <= y for x, y in harmless))
+    words: dict[int, float] = {}
+    for a, b, weight in found:
+        if weight is not None and not any(x <= a and b <= y for x, y in harmless):
+            words[a] = max(weight, words.get(a, 0.0))
+    total = sum(words.values())
     return float(np.log1p(total)), float(np.log1p(100 * total / max(20, folded.count(" ") - 1)))
 
 
@@ -123,8 +130,8 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     top = (counts.where(F.col("bad") >= LEAST_DOCUMENTS).withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_RATIO)
            .orderBy(F.desc(F.col("bad") * F.log("ratio")), F.desc(F.length("entry")), "entry").limit(LONGEST_LEXICON).collect())
     lexicon: dict[str, float] = {}
-    for r in top:  # of entries that hit the same words, the one that tells most stays
-        if not any(r["entry"].startswith(e) or e.startswith(r["entry"].rstrip()) for e in lexicon):
+    for r in top:  # an entry is needed unless one that tells more hits all its words
+        if not any(r["entry"].startswith(e) for e in lexicon):
             lexicon[r["entry"]] = float(np.log(r["ratio"]))
 
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

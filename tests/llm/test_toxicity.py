@@ -48,3 +48,18 @@ def test_rare_toxic_documents_are_learned_from(spark):
     assert any("grumblish".startswith(entry.strip()) for entry in model.lexicon)
     clean = 1 / (1 + np.exp(-model.logistic[0]))
     assert clean < 0.001
+
+
+def test_short_insult_beside_a_longer_one(spark):
+    # Invented sentences; "grumblish" and "gru" stand for insults.
+    texts = ["some grumblish thing"] * 40 + ["one gru person"] * 10 + [f"a fine day number {i}" for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = train(docs, docs.selectExpr("doc_id", "int(doc_id < 50) as toxic"))
+    scores = docs.select("doc_id", toxicity(model)("text").alias("s")).collect()
+    assert all((r.s >= 0.5) == (r.doc_id < 50) for r in scores)
+    assert " gru " in model.lexicon
+
+
+def test_a_word_counts_once():
+    automaton = _automaton({" grumb": 2.0, " grumblish ": 3.0}, EXCEPTIONS)
+    assert np.isclose(hit_features(automaton, "you grumblish grumbler")[0], np.log1p(5))
