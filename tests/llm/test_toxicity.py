@@ -43,8 +43,8 @@ def test_odd_rows(spark):
 
 def test_rare_toxic_documents_are_learned_from(spark):
     # Invented sentences; "grumblish" stands for an insult.
-    docs = spark.range(60_000).selectExpr("id as doc_id", "if(id % 15000 = 0, 'you grumblish thing', concat('a fine day number ', id)) as text")
-    model = train(docs, docs.selectExpr("doc_id", "int(doc_id % 15000 = 0) as toxic"))
+    docs = spark.range(60_000).selectExpr("id as doc_id", "if(id % 15000 = 2, 'you grumblish thing', concat('a fine day number ', id)) as text")
+    model = train(docs, docs.selectExpr("doc_id", "int(doc_id % 15000 = 2) as toxic"))
     assert any("grumblish".startswith(entry.strip()) for entry in model.lexicon)
     clean = 1 / (1 + np.exp(-model.logistic[0]))
     assert clean < 0.001
