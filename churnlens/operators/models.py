@@ -6,8 +6,7 @@
   so ``regParam = 1 / (n C)``), unscaled inputs;
 * RBF-kernel support vector classifier approximated by random Fourier
   features (Rahimi and Recht, 2007) and a linear SVM with the same
-  soft-margin penalty, plus Platt scaling for ``p_churn``;
-* feed-forward network over flattened usage images.
+  soft-margin penalty, plus Platt scaling for ``p_churn``.
 
 Inputs are ``array<double>`` columns turned into ML vectors; predictions
 come back as plain double columns.
@@ -20,8 +19,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (LinearSVC, LogisticRegression, LogisticRegressionModel,
-                                       MultilayerPerceptronClassifier, RandomForestClassificationModel,
-                                       RandomForestClassifier)
+                                       RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,11 +123,3 @@ def fit_kernel_svm(train: DataFrame, C: float = 1.0, gamma: float | None = None,
     platt = LogisticRegression(featuresCol="features", labelCol=label, regParam=0.0).fit(margins)
     z.unpersist()
     return KernelSVM(fmap, svm, platt)
-
-
-def fit_network(train: DataFrame, layers: list[int], seed: int = 0, block_size: int = 100,
-                max_iter: int = 100, label: str = "label"):
-    """Feed-forward network (sigmoid hidden layers, softmax output) over image vectors."""
-    mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol=label, layers=layers,
-                                         blockSize=block_size, maxIter=max_iter, seed=seed)
-    return mlp.fit(as_vectors(train))

@@ -1,6 +1,6 @@
-"""k-nearest-neighbour search over feature arrays, exact and approximate.
+"""Exact k-nearest-neighbour search over feature arrays.
 
-Exact search never forms all query x reference pairs.  Both sides are
+The search never forms all query x reference pairs.  Both sides are
 projected on the two leading principal directions of the reference set
 (orthonormal, so projected distances never exceed true distances) and
 bucketed into square cells of side ``R``.  A query is matched, by cell
@@ -20,10 +20,6 @@ dense cell is cut into tiles of at most about ``TILE`` reference rows and
 co-grouped ``applyInPandas`` that scores its pairs with numpy and returns
 only each query's best ``k`` and its count within ``R``.  A hot cell is
 thus spread over many tasks, and no pair list is ever materialised.
-
-Approximate search uses random-projection LSH (``pyspark.ml``) for
-candidates; queries with fewer than ``k`` candidates are answered by the
-exact search, so every query gets its full k neighbours.
 """
 
 from __future__ import annotations
@@ -32,7 +28,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import PCA, BucketedRandomProjectionLSH
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -204,39 +200,6 @@ def exact_knn(queries: DataFrame, reference: DataFrame, k: int, features: str =
     return out
 
 
-def approx_knn(queries: DataFrame, reference: DataFrame, k: int, features: str = "x",
-               key: str = "id", label: str = "label", bucket_length: float | None = None,
-               num_tables: int = 4, seed: int = 7) -> DataFrame:
-    """(qid, nid, nlabel, dist2, rank): up to ``k`` LSH neighbours per query.
-
-    Candidates share a random-projection bucket in at least one hash table.
-    Queries with fewer than ``k`` candidates fall back to :func:`exact_knn`.
-    """
-    ensure_checkpoint_dir(queries.sparkSession)
-    ref = reference.select(F.col(key).alias("nid"), F.col(label).alias("nlabel"),
-                           array_to_vector(F.col(features)).alias("v"))
-    qs = queries.select(F.col(key).alias("qid"), array_to_vector(F.col(features)).alias("v"))
-    if bucket_length is None:
-        spread = reference.select(F.posexplode(features).alias("j", "x")).groupBy("j").agg(
-            F.stddev_pop("x").alias("s")).agg(F.sqrt(F.sum(F.col("s") * F.col("s")))).first()[0] or 1.0
-        bucket_length = max(spread, 1e-6)
-    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
-                                      numHashTables=num_tables, seed=seed).fit(ref)
-    pairs = lsh.approxSimilarityJoin(qs, ref, float("inf"), distCol="d")
-    cand = pairs.select(F.col("datasetA.qid").alias("qid"), F.col("datasetB.nid").alias("nid"),
-                        F.col("datasetB.nlabel").alias("nlabel"), (F.col("d") * F.col("d")).alias("dist2"))
-    w = Window.partitionBy("qid").orderBy("dist2", "nid")
-    ranked = (cand.withColumn("rank", F.row_number().over(w))
-              .withColumn("n_cand", F.count(F.lit(1)).over(Window.partitionBy("qid"))))
-    n_ref = reference.count()
-    need = min(k, n_ref)
-    good = ranked.where((F.col("n_cand") >= need) & (F.col("rank") <= k)).drop("n_cand").checkpoint(eager=True)
-    short = queries.join(good.select(F.col("qid").alias(key)).distinct(), key, "left_anti")
-    if short.isEmpty():
-        return good
-    return good.unionByName(exact_knn(short, reference, k, features, key, label))
-
-
 def vote(neighbours: DataFrame, queries: DataFrame, key: str = "id", label: str = "label") -> DataFrame:
     """(id, label, score, prediction): share of churned neighbours, churn when above one half."""
     per = neighbours.groupBy("qid").agg(F.avg((F.col("nlabel") == 1).cast("double")).alias("score"))

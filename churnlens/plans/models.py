@@ -11,6 +11,7 @@ from churnlens.operators import features as fx
 from churnlens.operators import models as ml
 from churnlens.operators import neighbours as nn
 from churnlens.operators.bayes import fit_gaussian_nb
+from churnlens.operators.cell_index import approx_knn
 from churnlens.operators.sampling import hash_split
 from churnlens.session import ensure_checkpoint_dir, new_work_dir
 from churnlens.sources import sinks
@@ -101,7 +102,7 @@ def svm_predict(spark: SparkSession, folder: str) -> DataFrame:
 def _knn(split: DataFrame, k: int, approx: bool = False) -> DataFrame:
     train = split.where(F.col("part") == "train").select("id", "label", "x")
     hold = split.where(F.col("part") == "holdout").select("id", "label", "x")
-    search = nn.approx_knn if approx else nn.exact_knn
+    search = approx_knn if approx else nn.exact_knn
     return search(hold, train, k), hold
 
 
@@ -124,7 +125,7 @@ def knn5_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def knn_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Five-neighbour vote with LSH candidates (exact search for queries LSH leaves short)."""
+    """Five-neighbour vote among the training users in the cells around each hold-out user."""
     found, hold = _knn(_materialised(eda_split(spark, folder)), 5, approx=True)
     return nn.vote(found, hold)
 
