@@ -79,3 +79,17 @@ def hour_profile(usage: DataFrame, users: DataFrame) -> DataFrame:
             .groupBy("churned").agg(F.count("*").alias("n_users"), means.alias("means"))
             .select("churned", "n_users", F.posexplode("means").alias("hour", "mean_share"))
             .select("churned", "hour", "n_users", "mean_share"))
+
+
+def feature_drift(train_usage: DataFrame, test_usage: DataFrame) -> DataFrame:
+    """Per feature name, how many users of each table use it, and their share of its active users."""
+    def users(usage: DataFrame, table: str) -> DataFrame:
+        named = usage.where("feature_name is not null").select("id", "feature_name").distinct()
+        active = named.select(F.count_distinct("id")).scalar()
+        n = F.count(F.lit(1)).alias(f"n_{table}_users")
+        return named.groupBy("feature_name").agg(n).withColumn(f"{table}_share", F.col(f"n_{table}_users") / active)
+
+    both = users(train_usage, "train").join(users(test_usage, "test"), "feature_name", "full").na.fill(0)
+    return both.select("feature_name", "n_train_users", "n_test_users", "train_share", "test_share",
+                       (F.col("test_share") - F.col("train_share")).alias("share_change"),
+                       (F.col("n_train_users") > 0).alias("in_vocabulary"))

@@ -14,8 +14,7 @@ fixed once, kept with the model, and reused to score other users, so test
 features always line up with training features.
 
 Plan shape: the log is deduplicated once, joined to the users' subscription
-dates (AQE broadcasts the user side when it is small, else each account's
-rows are dealt to several partitions), and pre-aggregated to an
+dates (the rows of busy accounts stay spread over all partitions), and pre-aggregated to an
 ``(id, feature_name, day_idx)`` grain.  Every per-user aggregate is then
 computed from that much smaller grain.
 """
@@ -29,69 +28,78 @@ from churnlens.functions import nearest_days
 from churnlens.operators.users import typed_users
 from churnlens.sources.tables import distinct_usage
 
-# Largest vocabulary accepted; the same bound Spark puts on pivot values.
-MAX_VOCABULARY = 10_000
-# Partitions that share the usage rows of one account when they are joined to the users.
-ACCOUNT_PARTS = 32
+# An account is busy if it has more than one usage row in so many; there are fewer busy accounts than this.
+BUSY = 1_000
 
 
-def vocabulary(usage: DataFrame, max_size: int = MAX_VOCABULARY) -> list[str]:
-    """Distinct non-null feature names, in code-point order.
+def vocabulary_table(usage: DataFrame) -> DataFrame:
+    """One row with the distinct non-null feature names as array ``names``, in code-point order."""
+    return usage.agg(F.sort_array(F.collect_set("feature_name")).alias("names"))
 
-    The list is small model state; the bounded collect fails loudly instead
-    of pulling an unbounded set to the driver.
-    """
-    rows = (usage.where(F.col("feature_name").isNotNull())
-            .select("feature_name").distinct().limit(max_size + 1).collect())
-    if len(rows) > max_size:
-        raise ValueError(f"more than {max_size} distinct feature names")
-    return sorted(r[0] for r in rows)
+
+def vocabulary(usage: DataFrame) -> Column:
+    """The names of :func:`vocabulary_table` as a value to use in queries; it never leaves the executors."""
+    return vocabulary_table(usage).scalar()
+
+
+def with_names(df: DataFrame, vocab: Column) -> DataFrame:
+    """``df`` with the vocabulary in every row, as the columns below need it; only its reference is repeated."""
+    return df.withColumn("_names", vocab)
+
+
+def dense_counts(counts: str) -> Column:
+    """``map<string,bigint>`` with every name of :func:`with_names`, 0 where the column ``counts`` has none."""
+    return F.map_from_arrays("_names", _count_values(counts))
+
+
+def _count_values(counts: str) -> Column:
+    return F.transform("_names", lambda k: F.coalesce(F.try_element_at(counts, k), F.lit(0).cast("bigint")))
 
 
-def dense_counts(sparse, vocab: list[str]) -> Column:
-    """Zero-filled ``map<string,bigint>`` over ``vocab`` from a sparse count map."""
-    if not vocab:
-        return F.create_map().cast("map<string,bigint>")
-    keys = F.array(*[F.lit(v) for v in vocab])
-    sparse = F.col(sparse) if isinstance(sparse, str) else sparse
-    values = F.transform(keys, lambda k: F.coalesce(F.try_element_at(sparse, k),
-                                                    F.lit(0).cast("bigint")))
-    return F.map_from_arrays(keys, values)
+def busy_accounts(usage: DataFrame) -> DataFrame:
+    """Ids with more than one usage row in ``BUSY``, so fewer than ``BUSY`` ids."""
+    counts = usage.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") * BUSY > counts.agg(F.sum("n")).scalar()).select("id")
 
 
-def with_subscription(usage: DataFrame, users: DataFrame) -> DataFrame:
+def with_subscription(usage: DataFrame, users: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """Usage rows with their user's ``subscription_date``, null when the id is absent from ``users``.
 
-    ``users`` must hold one row per id.  One account can hold a tenth of all usage,
-    so the join key has a part number beside the id, and every user row is repeated
-    for each part.
+    ``users`` must hold one row per id.  One account can hold a tenth of all usage.  The
+    few busy accounts get their date where their rows lie, and take part in the join of
+    all others with a part number beside the id, which spreads them and matches nothing.
+    ``busy`` holds their ids if they are known.
     """
-    part = F.pmod(F.xxhash64("feature_name", "end_use_date"), F.lit(ACCOUNT_PARTS)).cast("int")
-    parts = F.explode(F.sequence(F.lit(0), F.lit(ACCOUNT_PARTS - 1)))
-    subs = users.select("id", "subscription_date", parts.alias("_part"))
-    return usage.withColumn("_part", part).join(subs, ["id", "_part"], "left").drop("_part")
+    busy = (busy_accounts(usage) if busy is None else busy).withColumn("_busy", F.lit(True))
+    dates = F.broadcast(busy.join(users.select("id", F.col("subscription_date").alias("_date")), "id", "left"))
+    part = F.when(F.col("_busy"), F.xxhash64("feature_name", "end_use_date")).otherwise(F.lit(0))
+    # Always 0, but not as a constant, which Spark would drop from the keys of the join.
+    others = users.select("id", "subscription_date", F.pmod("id", F.lit(1).cast("bigint")).alias("_part"))
+    return (usage.join(dates, "id", "left").withColumn("_part", part).join(others, ["id", "_part"], "left")
+            .withColumn("subscription_date", F.when(F.col("_busy"), F.col("_date")).otherwise(F.col("subscription_date")))
+            .drop("_part", "_busy", "_date"))
 
 
-def with_day_idx(usage: DataFrame, users: DataFrame) -> DataFrame:
+def with_day_idx(usage: DataFrame, users: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """Usage rows with ``day_idx`` = nearest whole days since the user's subscription.
 
     Null when the id is absent from ``users`` or its subscription date is
     null.
     """
-    return (with_subscription(usage, users)
+    return (with_subscription(usage, users, busy)
             .withColumn("day_idx", nearest_days("subscription_date", "end_use_date"))
             .drop("subscription_date"))
 
 
-def usage_grain(usage: DataFrame, users: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
-    """Deduplicated usage aggregated to (id, feature_name, day_idx[, extra_keys]).
+def usage_grain(usage: DataFrame, users: DataFrame, busy: DataFrame | None = None) -> DataFrame:
+    """Deduplicated usage aggregated to (id, feature_name, day_idx).
 
     Carries row counts and the sums and non-null counts of ``accepted`` and
     ``usage_duration``, so means at any coarser grain stay exact (never a
     mean of means), and grains of disjoint row sets can be merged by adding.
     """
-    return (with_day_idx(usage, users)
-            .groupBy("id", "feature_name", "day_idx", *(extra_keys or []))
+    return (with_day_idx(usage, users, busy)
+            .groupBy("id", "feature_name", "day_idx")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.sum("accepted").alias("acc_sum"),
                  F.count("accepted").alias("acc_n"),
@@ -99,7 +107,7 @@ def usage_grain(usage: DataFrame, users: DataFrame, extra_keys: list[str] | None
                  F.count("usage_duration").alias("dur_n")))
 
 
-def sparse_feature_counts(grain: DataFrame, vocab: list[str] | None = None) -> DataFrame:
+def sparse_feature_counts(grain: DataFrame, vocab: Column | None = None) -> DataFrame:
     """(id, counts) with a sparse name -> count map of the id's named rows.
 
     One row per id with at least one non-null feature name.  With ``vocab``
@@ -110,7 +118,7 @@ def sparse_feature_counts(grain: DataFrame, vocab: list[str] | None = None) -> D
     per_name = named.groupBy("id", "feature_name").agg(F.sum("n").alias("n"))
     entry = F.struct("feature_name", "n")
     if vocab is not None:
-        entry = F.when(F.col("feature_name").isin(vocab), entry)
+        entry = F.when(F.array_contains(vocab, F.col("feature_name")), entry)
     return per_name.groupBy("id").agg(
         F.map_from_entries(F.collect_list(entry)).alias("counts"))
 
@@ -144,7 +152,7 @@ def user_gap(users: DataFrame, ids: DataFrame, gap_col: str, labelled: bool) ->
     return joined.withColumn("delta_date", delta.cast("bigint")).drop("_known", "_gap")
 
 
-def rf_features(usage_raw: DataFrame, users_raw: DataFrame, vocab: list[str],
+def rf_features(usage_raw: DataFrame, users_raw: DataFrame, vocab: Column,
                 labelled: bool = True) -> DataFrame:
     """Random-forest feature table, one row per id with a named usage row.
 
@@ -158,14 +166,14 @@ def rf_features(usage_raw: DataFrame, users_raw: DataFrame, vocab: list[str],
     table = (counts.join(mean_columns(grain), "id", "left")
              .join(busiest_days(grain).drop("busiest_day_idx"), "id", "left"))
     table = user_gap(users, table, "install_months", labelled)
-    cols = ["id", dense_counts("counts", vocab).alias("feature_counts"), "accepted"]
+    cols = ["id", dense_counts("counts").alias("feature_counts"), "accepted"]
     if labelled:
         cols.append("churned")
     cols += ["delta_date", "usage_duration", "busiest_day_events"]
-    return table.select(*cols)
+    return with_names(table, vocab).select(*cols)
 
 
-def eda_features(usage_raw: DataFrame, users_raw: DataFrame, vocab: list[str],
+def eda_features(usage_raw: DataFrame, users_raw: DataFrame, vocab: Column,
                  labelled: bool = True) -> DataFrame:
     """Notebook feature table: id, feature_counts, accepted, [churned], delta_date (days)."""
     usage = distinct_usage(usage_raw)
@@ -179,16 +187,14 @@ def eda_features(usage_raw: DataFrame, users_raw: DataFrame, vocab: list[str],
     counts = sparse_feature_counts(grain, None if labelled else vocab)
     table = counts.join(mean_columns(grain).drop("usage_duration"), "id", "left")
     table = user_gap(users, table, "install_days", labelled)
-    cols = ["id", dense_counts("counts", vocab).alias("feature_counts"), "accepted"]
+    cols = ["id", dense_counts("counts").alias("feature_counts"), "accepted"]
     if labelled:
         cols.append("churned")
     cols.append("delta_date")
-    return table.select(*cols)
+    return with_names(table, vocab).select(*cols)
 
 
-def feature_vector(df: DataFrame, vocab: list[str], extra: list[str]) -> Column:
-    """Dense ``array<double>``: counts in vocabulary order, then ``extra`` columns; nulls as 0."""
-    parts = [F.coalesce(F.try_element_at(F.col("feature_counts"), F.lit(v)), F.lit(0))
-             .cast("double") for v in vocab]
-    parts += [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in extra]
-    return F.array(*parts)
+def feature_vector(extra: list[str]) -> Column:
+    """Dense ``array<double>``: ``feature_counts`` in the order of :func:`with_names`, then ``extra`` columns; nulls as 0."""
+    counts = F.transform(_count_values("feature_counts"), lambda n: n.cast("double"))
+    return F.concat(counts, F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in extra]))

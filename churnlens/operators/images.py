@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.operators.features import MAX_VOCABULARY
-
 IMAGE_DAYS = 7          # slots 0..6 hold the first week
 IMAGE_HEIGHT = 30       # padded network input height
 IMAGE_WIDTH = 10        # features kept in the network input
@@ -28,8 +26,7 @@ def feature_vocab(usage: DataFrame) -> DataFrame:
     """(feature_name, first_seen, feature_ord, n_rows) over distinct usage rows.
 
     ``feature_ord`` ranks names by first use, ties by code-point order.  The
-    ranking window runs over the vocabulary only (a few dozen names; the
-    feature-table vocabulary check bounds it).
+    ranking window runs over the vocabulary only.
     """
     per = (usage.where(F.col("feature_name").isNotNull())
            .groupBy("feature_name")
@@ -102,11 +99,8 @@ def slot_cells(slots: DataFrame, shares: DataFrame, vocab: DataFrame) -> DataFra
     The day that fills a slot is its latest day (gap 7 beats gap 6).
     """
     winners = slots.groupBy("id", "slot").agg(F.max("day").alias("day"))
-    ords = vocab.select("feature_name", "feature_ord")
-    if ords.count() <= MAX_VOCABULARY:
-        ords = F.broadcast(ords)
     return (winners.join(shares, ["id", "day"])
-            .join(ords, "feature_name")
+            .join(vocab.select("feature_name", "feature_ord"), "feature_name")
             .select("id", "slot", "feature_ord",
                     F.coalesce(F.floor(F.col("share") * 255), F.lit(0)).cast("bigint").alias("intensity")))
 

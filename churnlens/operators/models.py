@@ -18,7 +18,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import (LinearSVC, LogisticRegression, LogisticRegressionModel,
+from pyspark.ml.classification import (LinearSVC, LogisticRegression, LogisticRegressionModel, NaiveBayes, NaiveBayesModel,
                                        RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -48,6 +48,11 @@ def score(model, rows: DataFrame, keep: list[str]) -> DataFrame:
                       _p1().alias("p_churn"))
 
 
+def fit_naive_bayes(train: DataFrame, label: str = "label") -> NaiveBayesModel:
+    """Gaussian naive Bayes; each variance is raised by a billionth of the largest one."""
+    return NaiveBayes(featuresCol="features", labelCol=label, modelType="gaussian").fit(as_vectors(train))
+
+
 def fit_logistic(train: DataFrame, C: float = 1.0, label: str = "label",
                  max_iter: int = 1000, tol: float = 1e-8) -> LogisticRegressionModel:
     """Multinomial logistic regression minimising ``||w||^2 / 2 + C * sum(log-loss)``."""

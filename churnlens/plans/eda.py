@@ -84,3 +84,9 @@ def hour_profile_by_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Hours of use of churned and kept subscribers, every user weighing the same."""
     t = load_folder(spark, folder)
     return eda.hour_profile(distinct_usage(t.train_usage), t.train_users)
+
+
+def train_test_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature use of training and test users, so that unseen or shifted features show before scoring."""
+    t = load_folder(spark, folder)
+    return eda.feature_drift(t.train_usage, t.test_usage)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import floor_div, time_of_day
 from churnlens.operators import features as fx
 from churnlens.operators.users import typed_users
+from churnlens.session import new_work_dir
 from churnlens.sources.tables import distinct_usage, load_folder
 
 
@@ -15,19 +16,13 @@ def _train(spark: SparkSession, folder: str):
     return load_folder(spark, folder)
 
 
-def train_vocabulary(spark: SparkSession, folder: str) -> list[str]:
-    """The training vocabulary: distinct non-null feature names of train_usage."""
-    return fx.vocabulary(_train(spark, folder).train_usage)
-
-
 def pivot_feature_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows (id, feature_name, n) for every user with a named row and every vocabulary name."""
     t = _train(spark, folder)
     vocab = fx.vocabulary(t.train_usage)
     usage = distinct_usage(t.train_usage)
     grain = usage.groupBy("id", "feature_name").agg(F.count(F.lit(1)).alias("n"))
-    dense = fx.sparse_feature_counts(grain).select(
-        "id", fx.dense_counts("counts", vocab).alias("m"))
+    dense = fx.with_names(fx.sparse_feature_counts(grain), vocab).select("id", fx.dense_counts("counts").alias("m"))
     return dense.select("id", F.explode("m").alias("feature_name", "n"))
 
 
@@ -145,10 +140,23 @@ def day_of_month(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def features_rf(spark: SparkSession, folder: str) -> DataFrame:
-    """The random-forest training feature table."""
+def features_rf(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The random-forest training feature table.
+
+    It is written to ``target/features``, and the feature names to ``target/vocabulary``, so that
+    other users can be scored without the training tables.
+    """
+    target = target or new_work_dir(spark, "features_rf")
     t = _train(spark, folder)
-    return fx.rf_features(t.train_usage, t.train_users, fx.vocabulary(t.train_usage))
+    fx.vocabulary_table(t.train_usage).write.parquet(f"{target}/vocabulary")
+    features = fx.rf_features(t.train_usage, t.train_users, stored_vocabulary(spark, target))
+    features.write.parquet(f"{target}/features")
+    return spark.read.schema(features.schema).parquet(f"{target}/features")
+
+
+def stored_vocabulary(spark: SparkSession, target: str) -> Column:
+    """The feature names that :func:`features_rf` wrote under ``target``, as a value to use in queries."""
+    return spark.read.schema("names array<string>").parquet(f"{target}/vocabulary").scalar()
 
 
 def features_rf_test(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,7 +198,6 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_users(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Typed, deduplicated subscriber table of both exports, with quarantine and a report."""
-    from churnlens.session import new_work_dir
     from churnlens.sources.ingest import ingest_users as run
     folder = folder.rstrip("/")
     return run(spark, f"{folder}/train_users.parquet", f"{folder}/test_users.parquet",
@@ -199,7 +206,6 @@ def ingest_users(spark: SparkSession, folder: str, target: str | None = None) ->
 
 def ingest_usage(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Typed, deduplicated usage table of both logs by cohort and event day, unknown users flagged."""
-    from churnlens.session import new_work_dir
     from churnlens.sources.ingest import ingest_usage as run
     folder = folder.rstrip("/")
     logs = {c: f"{folder}/{c}_usage.parquet" for c in ("train", "test")}
@@ -208,20 +214,17 @@ def ingest_usage(spark: SparkSession, folder: str, target: str | None = None) ->
 
 
 def usage_incremental_load(spark: SparkSession, folder: str, target: str | None = None,
-                           max_batches: int | None = None, days_per_job: int = 7) -> DataFrame:
+                           max_batches: int | None = None) -> DataFrame:
     """Append train usage to a clean table in arrival-day batches, restartable and idempotent."""
-    from churnlens.session import new_work_dir
     from churnlens.sources.incremental import incremental_usage_load
     usage = _train(spark, folder).train_usage
-    return incremental_usage_load(spark, usage, target or new_work_dir(spark, "usage_incremental"),
-                                  max_batches, days_per_job)
+    return incremental_usage_load(spark, usage, target or new_work_dir(spark, "usage_incremental"), max_batches)
 
 
 def features_upsert(spark: SparkSession, folder: str, target: str | None = None,
-                    max_batches: int | None = None, days_per_job: int = 7) -> DataFrame:
+                    max_batches: int | None = None) -> DataFrame:
     """Keep the random-forest feature table current by upserting the users of each arrival day."""
-    from churnlens.session import new_work_dir
     from churnlens.sources.incremental import upsert_rf_features
     t = _train(spark, folder)
     return upsert_rf_features(spark, t.train_usage, t.train_users,
-                              target or new_work_dir(spark, "features_upsert"), max_batches, days_per_job)
+                              target or new_work_dir(spark, "features_upsert"), max_batches)

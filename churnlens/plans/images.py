@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from churnlens.functions import day_of_month_slot
 from churnlens.operators import images as im
-from churnlens.operators.features import vocabulary
 from churnlens.operators.users import typed_users
 from churnlens.session import new_work_dir
 from churnlens.sources import sinks
@@ -70,9 +69,9 @@ def _cells(usage: DataFrame, users: DataFrame):
 
 def user_image_dense(spark: SparkSession, folder: str) -> DataFrame:
     """The dense first-week grid (7 x |V|) of every image user."""
-    usage, users, t = _parts(spark, folder)
+    usage, users, _ = _parts(spark, folder)
     subs, cells = _cells(usage, users)
-    return im.dense_image(subs, cells, len(vocabulary(t.train_usage)))
+    return im.dense_image(subs, cells, im.feature_vocab(usage).count())
 
 
 def image_vectors(spark: SparkSession, folder: str) -> DataFrame:

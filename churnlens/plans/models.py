@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import evaluation as ev
@@ -12,7 +14,9 @@ from churnlens.operators import models as ml
 from churnlens.operators import neighbours as nn
 from churnlens.operators.bayes import fit_gaussian_nb
 from churnlens.operators.cell_index import approx_knn
-from churnlens.operators.sampling import hash_split
+from churnlens.operators.sampling import hash_split, hash_uniform
+from churnlens.operators.sequences import churn_by_sequence
+from churnlens.plans.features import features_rf, stored_vocabulary
 from churnlens.session import ensure_checkpoint_dir, new_work_dir
 from churnlens.sources import sinks
 from churnlens.sources.tables import distinct_usage, load_folder, read_usage, read_users
@@ -25,11 +29,11 @@ EDA_HOLDOUT, EDA_SEED = 0.20, 42
 
 # ---------------------------------------------------------------- inputs
 
-def _model_rows(features: DataFrame, vocab: list[str], extra: list[str], labelled: bool) -> DataFrame:
-    cols = [F.col("id"), fx.feature_vector(features, vocab, extra).alias("x")]
+def _model_rows(features: DataFrame, vocab: Column, extra: list[str], labelled: bool) -> DataFrame:
+    cols = [F.col("id"), fx.feature_vector(extra).alias("x")]
     if labelled:
         cols.append(F.col("churned").alias("label"))
-    return features.select(*cols)
+    return fx.with_names(features, vocab).select(*cols)
 
 
 def rf_split(spark: SparkSession, folder: str, seed=RF_SEED) -> DataFrame:
@@ -79,6 +83,18 @@ def gnb_predict(spark: SparkSession, folder: str) -> DataFrame:
     return _gnb(_materialised(eda_split(spark, folder)))
 
 
+def gnb_ml(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaussian naive Bayes by the ready-made trainer beside the fit of :func:`gnb_predict`, user by user.
+
+    Both are fitted on the same rows, neither with numbers of the other.
+    """
+    split = _materialised(eda_split(spark, folder))
+    model = ml.fit_naive_bayes(split.where(F.col("part") == "train"))
+    found = ml.score(model, split.where(F.col("part") == "holdout"), ["id", "label"])
+    other = _gnb(split).select("id", F.col("prediction").alias("prediction_ref"), F.col("p_churn").alias("p_churn_ref"))
+    return found.join(other, "id").withColumn("same", F.col("prediction") == F.col("prediction_ref"))
+
+
 def _lr(split: DataFrame) -> DataFrame:
     model = ml.fit_logistic(split.where(F.col("part") == "train"))
     return ml.score(model, split.where(F.col("part") == "holdout"), ["id", "label"])
@@ -219,6 +235,50 @@ def rf_predict(spark: SparkSession, folder: str, seed: int = RF_SEED) -> DataFra
     return ml.score(model, split.where(F.col("part") == "holdout"), ["id", "label"])
 
 
+def cross_validated(rows: DataFrame, fit, folds: int, seed: int) -> DataFrame:
+    """(id, label, prediction, p_churn): each of ``rows`` predicted by a model that never saw it.
+
+    A user's fold depends on seed and id alone.  ``fit`` gets the rows of all other folds.
+    """
+    fold = F.floor(hash_uniform(seed, "id") * folds).cast("int")
+    rows = _materialised(rows.withColumn("fold", fold))
+    parts = [ml.score(fit(rows.where(F.col("fold") != k)), rows.where(F.col("fold") == k), ["id", "label"]) for k in range(folds)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def rf_tuning(spark: SparkSession, folder: str, seed: int = RF_SEED, folds: int = 3,
+              max_depths: tuple[int, ...] = (3, 5, 8), target: str | None = None) -> DataFrame:
+    """Choose the forest's depth by the F1 of the churned class over all users, each predicted by a forest that never saw it.
+
+    The chosen depth is fitted again on all users and that forest saved as ``target/forest``.
+    """
+    target = target or new_work_dir(spark, "rf_tuning")
+    t = load_folder(spark, folder)
+    vocab = fx.vocabulary(t.train_usage)
+    labelled = fx.rf_features(t.train_usage, t.train_users, vocab).where(F.col("churned").isNotNull())
+    rows = _materialised(_model_rows(labelled, vocab, RF_EXTRA, True))
+    runs = []
+    for depth in max_depths:
+        found = cross_validated(rows, lambda train: ml.fit_forest(train, max_depth=depth, seed=seed), folds, seed)
+        runs.append(found.select(F.lit(depth).alias("max_depth"), "label", "prediction"))
+    churned, predicted = F.col("label") == 1, F.col("prediction") == 1
+    counts = reduce(DataFrame.unionByName, runs).groupBy("max_depth").agg(
+        F.count("*").alias("n_users"), F.count_if(churned).alias("n_churned"), F.count_if(predicted & churned).alias("tp"),
+        F.count_if(predicted & ~churned).alias("fp"))
+    f1 = F.coalesce(F.try_divide(2 * F.col("tp"), F.col("tp") + F.col("fp") + F.col("n_churned")), F.lit(0.0))
+    scores = _materialised(counts.withColumn("f1", f1))
+    best = scores.orderBy(F.desc("f1"), "max_depth").first()
+    if best:
+        ml.fit_forest(rows, max_depth=best.max_depth, seed=seed).write().save(f"{target}/forest")
+    return scores.withColumn("chosen", F.col("max_depth") == (best.max_depth if best else None))
+
+
+def sequence_churn_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn of test users from the order in which they use features."""
+    t = load_folder(spark, folder)
+    return churn_by_sequence(distinct_usage(t.train_usage), t.train_users, distinct_usage(t.test_usage))
+
+
 def rf_holdout_report(spark: SparkSession, folder: str) -> DataFrame:
     """Classification report of the random forest on its hold-out."""
     return ev.classification_report(_materialised(rf_predict(spark, folder)))
@@ -278,12 +338,9 @@ def leaderboard_export(spark: SparkSession, folder: str, target: str | None = No
 
 def store_forest(spark: SparkSession, folder: str, target: str, seed: int = RF_SEED) -> None:
     """Write the training feature table, the feature names and the forest fitted on them under ``target``."""
-    t = load_folder(spark, folder)
-    vocab = fx.vocabulary(t.train_usage)
-    fx.rf_features(t.train_usage, t.train_users, vocab).write.parquet(f"{target}/features")
-    spark.createDataFrame([(vocab,)], "names array<string>").write.parquet(f"{target}/vocabulary")
-    labelled = spark.read.parquet(f"{target}/features").where("churned is not null")
-    ml.fit_forest(_model_rows(labelled, vocab, RF_EXTRA, True), seed=seed).write().save(f"{target}/forest")
+    labelled = features_rf(spark, folder, target).where("churned is not null")
+    rows = _model_rows(labelled, stored_vocabulary(spark, target), RF_EXTRA, True)
+    ml.fit_forest(rows, seed=seed).write().save(f"{target}/forest")
 
 
 def score_with_stored_forest(spark: SparkSession, folder: str, source: str) -> DataFrame:
@@ -292,11 +349,11 @@ def score_with_stored_forest(spark: SparkSession, folder: str, source: str) -> D
     ``n_known`` and ``n_unknown`` count a user's rows whose feature name the forest has and has not seen.
     """
     forest = RandomForestClassificationModel.load(f"{source}/forest")
-    vocab = spark.read.parquet(f"{source}/vocabulary").first()["names"]
+    vocab = stored_vocabulary(spark, source)
     usage = read_usage(spark, f"{folder}/test_usage.parquet")
     users = read_users(spark, f"{folder}/test_users.parquet", labelled=False)
     rows = _model_rows(fx.rf_features(usage, users, vocab, labelled=False), vocab, RF_EXTRA, False)
-    known = F.col("feature_name").isin(vocab)
+    known = F.array_contains(vocab, F.col("feature_name"))
     seen = (distinct_usage(usage).where("feature_name is not null").groupBy("id")
             .agg(F.count_if(known).alias("n_known"), F.count_if(~known).alias("n_unknown")))
     return seen.join(ml.score(forest, rows, ["id"]), "id")

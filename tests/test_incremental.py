@@ -1,5 +1,6 @@
 """Ingest, incremental load and upsert: laws, idempotence and restart after a stop."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.functions.dates import parse_exact_timestamp
+from churnlens.operators import features as fx
 from churnlens.plans import features as jobs
-from churnlens.sources.incremental import incremental_usage_load
+from churnlens.sources.incremental import (_log, incremental_usage_load, last_committed_day, read_usage_target,
+                                           upsert_rf_features)
 from churnlens.sources.tables import distinct_usage, load_folder
 from tests.oracle import compare
 
@@ -48,23 +51,44 @@ def test_ingest_usage_laws(spark, folder):
 
 
 def test_incremental_load_restart_and_rerun(spark, folder):
-    t = load_folder(spark, folder)
-    want = distinct_usage(t.train_usage).withColumn("arrival_day", F.to_date("logged_at")).collect()
+    usage = load_folder(spark, folder).train_usage.where("logged_at < timestamp_ntz'2025-03-25'")
+    want = distinct_usage(usage).withColumn("arrival_day", F.to_date("logged_at")).collect()
     target = _fresh()
-    jobs.usage_incremental_load(spark, folder, target, max_batches=10, days_per_job=3)
-    from churnlens.sources.incremental import last_committed_day
-    assert last_committed_day(spark, target) is not None
-    full = jobs.usage_incremental_load(spark, folder, target, days_per_job=3)
+    incremental_usage_load(spark, usage, target, max_batches=10)
+    days = sorted({r.arrival_day for r in want})
+    assert last_committed_day(spark, target) == days[9]
+    assert {r.arrival_day for r in read_usage_target(spark, target).collect()} == set(days[:10])
+    full = incremental_usage_load(spark, usage, target)
     assert not compare(full.collect(), want)
-    again = jobs.usage_incremental_load(spark, folder, target)
+    again = incremental_usage_load(spark, usage, target)
     assert not compare(again.collect(), want)
 
 
-def test_upsert_ends_equal_to_feature_table(spark, folder):
+def test_upsert_equals_the_feature_table_of_what_has_arrived(spark, folder):
+    target = _fresh()
+    t = load_folder(spark, folder)
+    usage = t.train_usage.where("logged_at < timestamp_ntz'2025-03-20'")
+    for max_batches in (8, None):  # a stop after eight days, then the rest
+        table = upsert_rf_features(spark, usage, t.train_users, target, max_batches, users_per_bucket=50)
+        arrived = usage.where(F.to_date("logged_at") <= F.lit(last_committed_day(spark, target)))
+        want = fx.rf_features(arrived, t.train_users, fx.vocabulary(arrived))
+        assert not compare(table.collect(), want.collect())
+
+
+def test_upsert_rewrites_only_the_buckets_of_a_days_users(spark, folder):
     target = _fresh()
-    jobs.features_upsert(spark, folder, target, max_batches=20)
-    final = jobs.features_upsert(spark, folder, target)
-    assert not compare(final.collect(), jobs.features_rf(spark, folder).collect())
+    t = load_folder(spark, folder)
+    usage = spark.createDataFrame([(i, "Crop", 1.0, dt.datetime(2025, 3, 1), 1, dt.datetime(2025, 3, 1)) for i in range(100)]
+                                  + [(7, "Crop", 3.0, dt.datetime(2025, 3, 2), 0, dt.datetime(2025, 3, 2))], t.train_usage.schema)
+    rows = upsert_rf_features(spark, usage, t.train_users, target, users_per_bucket=50).collect()
+    first, second = _log(spark, target)
+    assert len(first.buckets) > 2 and len(second.buckets) == 1
+    assert len(rows) == 100 and {r.id: r.usage_duration for r in rows}[7] == 2.0
+    # The last day got more rows: it is merged again, from the table as of the day before.
+    more = usage.union(spark.createDataFrame([(7, "Blur", 5.0, dt.datetime(2025, 3, 2), 0, dt.datetime(2025, 3, 2))], usage.schema))
+    rows = {r.id: r for r in upsert_rf_features(spark, more, t.train_users, target).collect()}
+    assert rows[7].feature_counts == {"Crop": 2, "Blur": 1} and rows[7].usage_duration == 3.0
+    assert rows[8].feature_counts == {"Crop": 1, "Blur": 0}
 
 
 def test_a_day_that_was_still_filling_is_loaded_again(spark, folder):

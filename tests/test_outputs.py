@@ -108,5 +108,5 @@ def test_stored_forest_scores_without_training_tables(spark, tiny, tmp_path):
 def test_importances_name_every_input_and_sum_to_one(spark, tiny):
     rows = models.rf_feature_importance(spark, tiny).collect()
     assert {r.input for r in rows if r.kind == "summary"} == set(models.RF_EXTRA)
-    assert sorted(r.input for r in rows if r.kind == "feature_count") == fx.vocabulary(load_folder(spark, tiny).train_usage)
+    assert sorted(r.input for r in rows if r.kind == "feature_count") == fx.vocabulary_table(load_folder(spark, tiny).train_usage).first().names
     assert min(r.importance for r in rows) >= 0 and abs(sum(r.importance for r in rows) - 1) < 1e-9
