@@ -33,11 +33,12 @@ def with_fingerprints(docs: DataFrame, texts: Sequence[str] = ("text",)) -> Data
     """``docs`` with each text column replaced by ``<column>_fp``, its fingerprint as a signed 64-bit number.
 
     Null counts as empty; texts without words have fingerprint 0; equal texts have
-    equal fingerprints.  Repeated rows all stay.  Other columns may have any type
-    that Spark can group by.
+    equal fingerprints.  Repeated rows all stay.  Columns of the new names are
+    replaced; others may have any type that Spark can group by.
     """
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in texts]
-    names = [c for c in docs.columns if c not in texts]
+    replaced = {c.lower() for c in texts} | {f"{c}_fp".lower() for c in texts}
+    names = [c for c in docs.columns if c.lower() not in replaced]
+    rest = [F.col(f"`{c}`") for c in names]
     whole = F.array(*[F.coalesce(F.col(f"`{c}`"), F.lit("")) for c in texts])
     rows = docs.select(*rest, F.struct(*[text_key(F.col(f"`{c}`")) for c in texts]).alias("_key"),
                        F.posexplode(whole).alias("_which", "_text"))

@@ -26,13 +26,11 @@ from churnlens.llm.tokenizer import tokenizer_folder
 UNKNOWN = "und"
 #: Documents to learn from, for each language; a hash of the id picks them.
 TRAINING_DOCUMENTS = 2000
-#: Most frequent words of those documents that are learned from.
+#: Most frequent words of those documents that are learned from; of equally frequent ones, a hash picks.
 TRAINING_WORDS = 20_000
 ROUNDS = 4
-#: Longest piece in bytes; longer vocabulary entries are left out.
-LONGEST_PIECE = 7
-#: Words of more bytes are scored in parts of this length.
-LONGEST_WORD = 31
+#: Words of more bytes are learned from and scored in parts of this length.
+LONGEST_WORD = 32
 #: Share of probability spread evenly, so that no piece is impossible.
 SMOOTHING = 1e-3
 #: Bytes of text whose distinct words are scored together.
@@ -44,19 +42,31 @@ LETTER_BYTE[ord("a"):ord("z") + 1] = LETTER_BYTE[0x80:] = True
 
 class Model(NamedTuple):
     languages: list[str]
-    #: Sorted codes of the pieces (see ``_codes``) and their probabilities by language.
+    #: Sorted codes of the pieces (see ``piece_codes``) and their probabilities by language.
     pieces: np.ndarray
     probabilities: np.ndarray
 
 
-def piece_codes(folder: str) -> np.ndarray:
-    """Codes of the vocabulary's pieces of up to ``LONGEST_PIECE`` bytes; a blank marks the start of a word."""
+def vocabulary_pieces(folder: str) -> list[bytes]:
+    """All pieces of letters in the vocabulary, and every letter byte; a blank marks the start of a word."""
     allowed = set(np.flatnonzero(LETTER_BYTE).tolist())
     with open(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"), "rb") as file:
-        pieces = [base64.b64decode(line.split()[0]) for line in file]
-    return np.array(sorted({int.from_bytes(p, "big") | len(p) << 56 for p in pieces
-                            if len(p) <= LONGEST_PIECE and (p == b" " or allowed.issuperset(p.removeprefix(b" ")))}
-                           | {b | 1 << 56 for b in allowed}), dtype=np.uint64)
+        pieces = {base64.b64decode(line.split()[0]) for line in file}
+    return sorted({p for p in pieces if p == b" " or allowed.issuperset(p.removeprefix(b" "))} | {bytes([b]) for b in allowed})
+
+
+def _longer(code: np.ndarray, byte: np.ndarray, length: int) -> np.ndarray:
+    """Codes of pieces of ``length`` bytes, from those without their first byte."""
+    return code + bh.BYTE_CODES[byte] * np.uint64(pow(bh.BASE, length, 2**64))
+
+
+def piece_codes(pieces: list[bytes]) -> np.ndarray:
+    """Sorted 64-bit hashes of pieces of any length."""
+    codes = np.zeros(len(pieces), dtype=np.uint64)
+    for length in range(1, max(map(len, pieces)) + 1):
+        rows = np.array([i for i, p in enumerate(pieces) if len(p) >= length])
+        codes[rows] = _longer(codes[rows], np.array([pieces[i][-length] for i in rows]), length)
+    return np.sort(codes)
 
 
 def _word_bytes(words: list[bytes] | np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -70,15 +80,18 @@ def _word_bytes(words: list[bytes] | np.ndarray, starts: np.ndarray, ends: np.nd
 
 def _edges(table: np.ndarray, pieces: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For each end and length, which rows have a known piece there, and which piece."""
+    first_bits = np.zeros(1 << 20, dtype=bool)  # most stretches of a word are no piece, as these bits tell
+    first_bits[pieces >> np.uint64(44)] = True
     for end in range(1, table.shape[1] + 1):
         rows = np.flatnonzero(table[:, end - 1])
         code = np.zeros(len(rows), dtype=np.uint64)
-        for length in range(1, min(end, LONGEST_PIECE) + 1):
-            code |= table[rows, end - length].astype(np.uint64) << np.uint64(8 * (length - 1))
-            full = code | np.uint64(length << 56)
-            at = np.minimum(np.searchsorted(pieces, full), len(pieces) - 1)
-            known = pieces[at] == full
-            yield end, length, rows[known], at[known]
+        for length in range(1, end + 1):
+            code = _longer(code, table[rows, end - length], length)
+            maybe = np.flatnonzero(first_bits[code >> np.uint64(44)])
+            at = np.minimum(np.searchsorted(pieces, code[maybe]), len(pieces) - 1)
+            known = pieces[at] == code[maybe]
+            if known.any():
+                yield end, length, rows[maybe[known]], at[known]
 
 
 def word_likelihoods(table: np.ndarray, pieces: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
@@ -93,7 +106,9 @@ def word_likelihoods(table: np.ndarray, pieces: np.ndarray, probabilities: np.nd
 
 def learn_pieces(words: list[str], counts: np.ndarray, pieces: np.ndarray) -> np.ndarray:
     """Piece probabilities that make the counted words likely, by expectation maximisation."""
-    raw = [w.encode()[:LONGEST_WORD] for w in words]
+    parts = [(part, n) for w, n in zip(map(str.encode, words), counts)
+             for part in (w[at:at + LONGEST_WORD] for at in range(0, len(w), LONGEST_WORD))]
+    raw, counts = [p for p, _ in parts], np.array([n for _, n in parts])
     ends = np.cumsum([len(w) for w in raw], dtype=np.int64)
     table = _word_bytes(np.frombuffer(b"".join(raw), np.uint8), ends - [len(w) for w in raw], ends)
     size = (table != 0).sum(axis=1)
@@ -122,9 +137,10 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", doc_id: s
     """Learn a model from rows with a language; rows without text or language are left out.
 
     About ``TRAINING_DOCUMENTS`` documents of each language are used, all if there
-    are fewer, and of their words the ``TRAINING_WORDS`` most frequent.
+    are fewer, and of their words the ``TRAINING_WORDS`` most frequent.  Where a text has
+    no blanks, stretches of it count as words.
     """
-    pieces = piece_codes(tokenizer_folder(tokenizer))
+    pieces = piece_codes(vocabulary_pieces(tokenizer_folder(tokenizer)))
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"),
                            F.pmod(F.xxhash64(F.col(doc_id)), F.lit(1_000_000)).alias("draw")).where(
         "lang is not null and text is not null")
@@ -132,10 +148,10 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", doc_id: s
     share = F.create_map(*[F.lit(x) for r in totals for x in (r[0], TRAINING_DOCUMENTS / r[1])]) if totals else None
     if share is None:
         return Model([], pieces, np.zeros((len(pieces), 0)))
-    words = F.explode(F.split(F.lower("text"), r"[\x00-\x60\x7B-\x7F]+")).alias("word")
+    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(rf"[^\x00-\x60\x7B-\x7F]{{1,{LONGEST_WORD}}}"), F.lit(0))).alias("word")
     counts = (rows.where(F.col("draw") < share[F.col("lang")] * 1_000_000).select("lang", words)
-              .where("word <> ''").groupBy("lang", "word").count())
-    order = W.partitionBy("lang").orderBy(F.desc("count"), "word")
+              .groupBy("lang", "word").count())
+    order = W.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word")
     top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TRAINING_WORDS).toPandas()
     languages = sorted(top["lang"].unique())
     learned = [learn_pieces(part["word"].tolist(), part["count"].to_numpy(float), pieces)

@@ -17,8 +17,10 @@ another license is left out.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -155,9 +157,16 @@ class Scanner:
 
 def _best(found: list[Match]) -> list[Match]:
     """``found`` without matches whose words all belong to a better match of another license."""
+    found = sorted(found, key=attrgetter("start"))
+    longest = max((m.end - m.start for m in found), default=0)
+
+    def around(m: Match) -> list[Match]:
+        """Matches that start early enough to hold ``m``, and late enough to reach its end."""
+        return found[bisect_left(found, m.end - longest, key=attrgetter("start")):bisect_right(found, m.start, key=attrgetter("start"))]
+
     return [m for m in found if not any(
         o.license != m.license and o.contained > m.contained and o.start <= m.start and m.end <= o.end
-        and np.isin(m.places, o.places).all() for o in found)]
+        and np.isin(m.places, o.places).all() for o in around(m))]
 
 
 def _merged(found: list[Match], text: bytes) -> list[dict]:

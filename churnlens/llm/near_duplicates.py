@@ -120,10 +120,11 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     first = (rows.join(placed.select("fp", "component"), "fp").groupBy("component")
              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("m"))
              .select(F.col("m.doc_id").alias("_id"), F.col("m.text_key").alias("_key")))
-    keyed = docs.withColumn("_key", text_key(F.col(text)))
-    return (keyed.join(stored(first, "kept_documents").withColumnRenamed("_key", "_kept"),
-                       (F.col("_key") == F.col("_kept")) & F.col(doc_id).eqNullSafe(F.col("_id")), "left_semi")
-            .dropDuplicates([doc_id, "_key"]).drop("_key"))
+    # The texts' keys stand beside the rows, not among their columns, which may have any name.
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc_id).alias("own_id"),
+                        text_key(F.col(text)).alias("own_key"))
+    return (keyed.join(stored(first, "kept_documents"), (F.col("own_key") == F.col("_key")) & F.col("own_id").eqNullSafe(F.col("_id")),
+                       "left_semi").dropDuplicates(["own_id", "own_key"]).select("row.*"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,10 @@ labelled toxic; their weights are the logarithm of that ratio.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
+from operator import itemgetter
 from typing import NamedTuple
 
 import ahocorasick
@@ -27,7 +30,6 @@ from churnlens.llm.tables import held_out, read_table, stored
 TRAINING_DOCUMENTS = 20_000
 #: An entry stands in this many toxic documents at least, and is this many times as frequent there.
 LEAST_DOCUMENTS, LEAST_RATIO = 3, 8.0
-LONGEST_LEXICON = 2000
 #: Lengths of word beginnings that can become entries.
 STEMS = (4, 5, 6, 7)
 #: Harmless phrases that contain words often meant as insults.
@@ -75,10 +77,12 @@ def hit_features(automaton: ahocorasick.Automaton, text: str | None) -> tuple[fl
     if not len(automaton):
         return 0.0, 0.0
     found = [(end - length + 1, end, weight) for end, (length, weight) in automaton.iter(folded)]
-    harmless = [(a, b) for a, b, weight in found if weight is None]
+    harmless = sorted((a, b) for a, b, weight in found if weight is None)
+    reach = list(accumulate((b for _, b in harmless), max))
     words: dict[int, float] = {}
     for a, b, weight in found:
-        if weight is not None and not any(x <= a and b <= y for x, y in harmless):
+        before = bisect_right(harmless, a, key=itemgetter(0))  # phrases that start at the entry or earlier
+        if weight is not None and not (before and b <= reach[before - 1]):
             words[a] = max(weight, words.get(a, 0.0))
     total = sum(words.values())
     return float(np.log1p(total)), float(np.log1p(100 * total / max(20, folded.count(" ") - 1)))
@@ -128,10 +132,10 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
               .groupBy("entry").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")))
     ratio = ((F.col("bad") + 0.5) / (bad + 1)) / ((F.col("good") + 0.5) / (good + 1))
     top = (counts.where(F.col("bad") >= LEAST_DOCUMENTS).withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_RATIO)
-           .orderBy(F.desc(F.col("bad") * F.log("ratio")), F.desc(F.length("entry")), "entry").limit(LONGEST_LEXICON).collect())
+           .orderBy(F.desc(F.col("bad") * F.log("ratio")), F.desc(F.length("entry")), "entry").collect())
     lexicon: dict[str, float] = {}
     for r in top:  # an entry is needed unless one that tells more hits all its words
-        if not any(r["entry"].startswith(e) for e in lexicon):
+        if not any(r["entry"][:n] in lexicon for n in range(1, len(r["entry"]) + 1)):
             lexicon[r["entry"]] = float(np.log(r["ratio"]))
 
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

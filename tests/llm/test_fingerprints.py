@@ -61,3 +61,9 @@ def test_odd_rows(spark):
     assert sorted(r.f == "0" * 16 for r in got) == [False] * 3 + [True] * 4
     assert len({r.f for r in got if r.doc_id in (3, 4)}) == 1
     assert with_fingerprints(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_column_of_the_new_name_is_replaced(spark):
+    rows = spark.createDataFrame([(1, "one two three", "old")], "doc_id long, text string, TEXT_FP string")
+    found = with_fingerprints(rows)
+    assert sorted(found.columns) == ["doc_id", "text_fp"] and dict(found.dtypes)["text_fp"] == "bigint"

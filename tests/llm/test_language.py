@@ -1,9 +1,10 @@
 import os
+import random
 
 import numpy as np
 
 from churnlens.llm.language import (_word_bytes, document_languages, learn_pieces, piece_codes, text_likelihoods, train,
-                                    with_language, word_likelihoods, Model)
+                                    vocabulary_pieces, with_language, word_likelihoods, Model)
 from churnlens.llm.tables import read_table
 
 
@@ -11,20 +12,22 @@ def all_ways(word, chance):
     """Sum over every segmentation, written out."""
     if not word:
         return 1.0
-    return sum(chance.get(word[:n], 0) * all_ways(word[n:], chance) for n in range(1, min(7, len(word)) + 1))
+    return sum(chance.get(word[:n], 0) * all_ways(word[n:], chance) for n in range(1, len(word) + 1))
 
 
 def test_word_likelihood_equals_listing_segmentations():
-    pieces = piece_codes(os.environ["TOKENIZER_DIR"])
+    vocabulary = vocabulary_pieces(os.environ["TOKENIZER_DIR"])
+    pieces = piece_codes(vocabulary)
+    assert len(np.unique(pieces)) == len(vocabulary) > 39_000
     chance = np.random.default_rng(1).random((len(pieces), 2)) / 50
-    decode = lambda code: (int(code) & (1 << 56) - 1).to_bytes(int(code) >> 56, "big")
-    words = ["a", "the", "straße", "chungenheit", "été"]
+    place = {p: int(np.searchsorted(pieces, piece_codes([p])[0])) for p in vocabulary}
+    words = ["a", "the", "straße", "responsibility", "été"]
     raw = "".join(words).encode()
     ends = np.cumsum([len(w.encode()) for w in words])
     table = _word_bytes(np.frombuffer(raw, np.uint8), ends - [len(w.encode()) for w in words], ends)
     got = word_likelihoods(table, pieces, chance)
     for k in range(2):
-        by_piece = {decode(p): c for p, c in zip(pieces, chance[:, k])}
+        by_piece = {p: chance[at, k] for p, at in place.items()}
         assert np.allclose(got[:, k], [np.log(all_ways(b" " + w.encode(), by_piece)) for w in words])
     texts = ["the the a".encode(), b"", "straße, a!".encode(), b"x" * 100]
     total = text_likelihoods(texts, Model(["p", "q"], pieces, chance))
@@ -32,7 +35,7 @@ def test_word_likelihood_equals_listing_segmentations():
 
 
 def test_learning_makes_the_words_likelier():
-    pieces = piece_codes(os.environ["TOKENIZER_DIR"])
+    pieces = piece_codes(vocabulary_pieces(os.environ["TOKENIZER_DIR"]))
     words, counts = ["nation", "station", "ration", "nat"], np.array([5.0, 3, 2, 1])
     chance = learn_pieces(words, counts, pieces)
     raw = [w.encode() for w in words]
@@ -42,6 +45,17 @@ def test_learning_makes_the_words_likelier():
     assert (both[:, 0] > both[:, 1] + 3).all() and abs(chance.sum() - 1) < 1e-6
 
 
+def test_languages_written_without_blanks(spark):
+    """Made-up texts from the letters of two scripts, and of one script with other habits."""
+    rnd = random.Random(2)
+    letters = {"ja": "のはをにがでとてしたいるこれ日本語", "zh": "的一是不了在有我他这中国人大来上", "th": "กขคงจฉชซญดตถทธนบปผพภมยรลวสหอ"}
+    text = lambda name: "".join(rnd.choice(letters[name]) for _ in range(rnd.randrange(40, 900)))
+    rows = [(i, text(name), name) for i in range(120) for name in letters]
+    model = train(spark.createDataFrame(rows[:240], "doc_id long, text string, lang string"))
+    found = with_language(spark.createDataFrame(rows[240:], "doc_id long, text string, lang string"), model).collect()
+    assert len(found) == 120 and np.mean([r.lang == r.lang_pred for r in found]) > 0.98
+
+
 def test_held_out_accuracy(spark, small):
     truth = read_table(spark, small, "documents").select("doc_id", "lang")
     rows = document_languages(spark, small).join(truth, "doc_id").where("held_out and lang_pred <> 'und'").collect()

@@ -94,7 +94,7 @@ def cases():
 
 def test_documents_equal_brute_force(spark):
     docs = cases()
-    frame = spark.createDataFrame([(a, b, 1) for a, b in docs], "doc_id long, text string, component_id int")
+    frame = spark.createDataFrame([(a, b, 1, 2) for a, b in docs], "doc_id long, text string, component_id int, _key int")
     marks = [plain_simhash(t) for _, t in docs]
     links = [(i, j) for i, j in itertools.combinations(range(len(docs)), 2) if (marks[i] ^ marks[j]).bit_count() <= 4]
     low = groups_of(range(len(docs)), links)
