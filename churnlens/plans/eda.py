@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import audits, eda
+from churnlens.operators import audits, eda, feature_sets
 from churnlens.operators.users import typed_users
 from churnlens.sources.tables import distinct_usage, distinct_users, load_folder
 
@@ -90,3 +90,9 @@ def train_test_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Feature use of training and test users, so that unseen or shifted features show before scoring."""
     t = load_folder(spark, folder)
     return eda.feature_drift(t.train_usage, t.test_usage)
+
+
+def feature_sets_by_churn(spark: SparkSession, folder: str, min_percent: int = 30) -> DataFrame:
+    """Combinations of features that many training subscribers share, and whether they go with churn."""
+    t = load_folder(spark, folder)
+    return feature_sets.feature_sets_by_churn(t.train_usage, typed_users(t.train_users), min_percent)

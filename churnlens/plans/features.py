@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions import floor_div, time_of_day
 from churnlens.operators import features as fx
+from churnlens.operators import sessions, snapshots
 from churnlens.operators.users import typed_users
 from churnlens.session import new_work_dir
 from churnlens.sources.tables import distinct_usage, load_folder
@@ -184,6 +185,17 @@ def preview_features(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     return features_eda(spark, folder).orderBy("id").limit(n)
 
 
+def usage_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """The training log cut into editing sessions, the units that sequence models of churn work on."""
+    return sessions.usage_sessions(distinct_usage(_train(spark, folder).train_usage), gap_minutes)
+
+
+def snapshot_features(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known of each training subscriber 7, 14 and 21 days after subscribing."""
+    t = _train(spark, folder)
+    return snapshots.snapshot_features(t.train_usage, t.train_users)
+
+
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """How late rows reach the collector, per arrival day."""
     usage = distinct_usage(_train(spark, folder).train_usage)

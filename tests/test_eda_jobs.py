@@ -12,6 +12,7 @@ NAMES = [
     "hist_month", "hist_day", "hist_hour", "churn_rate_by_device", "churn_rate_by_install_gap",
     "feature_churn_lift", "date_text_audit", "user_duplicate_audit", "orphan_usage",
     "users_without_usage", "cohort_retention", "hour_profile_by_churn",
+    "feature_sets_by_churn",
 ]
 
 
