@@ -29,7 +29,8 @@ EDA_HOLDOUT, EDA_SEED = 0.20, 42
 
 # ---------------------------------------------------------------- inputs
 
-def _model_rows(features: DataFrame, vocab: Column, extra: list[str], labelled: bool) -> DataFrame:
+def model_rows(features: DataFrame, vocab: Column, extra: list[str], labelled: bool) -> DataFrame:
+    """(id, x, [label]): the counts of all names in ``vocab`` and the ``extra`` columns as one array, nulls as 0."""
     cols = [F.col("id"), fx.feature_vector(extra).alias("x")]
     if labelled:
         cols.append(F.col("churned").alias("label"))
@@ -41,7 +42,7 @@ def rf_split(spark: SparkSession, folder: str, seed=RF_SEED) -> DataFrame:
     t = load_folder(spark, folder)
     vocab = fx.vocabulary(t.train_usage)
     feats = fx.rf_features(t.train_usage, t.train_users, vocab).where(F.col("churned").isNotNull())
-    rows = _model_rows(feats, vocab, RF_EXTRA, True).withColumn("churned", F.col("label"))
+    rows = model_rows(feats, vocab, RF_EXTRA, True).withColumn("churned", F.col("label"))
     return hash_split(rows, RF_HOLDOUT, seed)
 
 
@@ -50,11 +51,12 @@ def eda_split(spark: SparkSession, folder: str, seed=EDA_SEED) -> DataFrame:
     t = load_folder(spark, folder)
     vocab = fx.vocabulary(t.train_usage)
     feats = fx.eda_features(t.train_usage, t.train_users, vocab).where(F.col("churned").isNotNull())
-    rows = _model_rows(feats, vocab, EDA_EXTRA, True).withColumn("churned", F.col("label"))
+    rows = model_rows(feats, vocab, EDA_EXTRA, True).withColumn("churned", F.col("label"))
     return hash_split(rows, EDA_HOLDOUT, seed)
 
 
-def _materialised(df: DataFrame) -> DataFrame:
+def materialised(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -80,7 +82,7 @@ def _gnb(split: DataFrame) -> DataFrame:
 
 def gnb_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian naive Bayes fitted on the 80 % part, predicting the hold-out."""
-    return _gnb(_materialised(eda_split(spark, folder)))
+    return _gnb(materialised(eda_split(spark, folder)))
 
 
 def gnb_ml(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +90,7 @@ def gnb_ml(spark: SparkSession, folder: str) -> DataFrame:
 
     Both are fitted on the same rows, neither with numbers of the other.
     """
-    split = _materialised(eda_split(spark, folder))
+    split = materialised(eda_split(spark, folder))
     model = ml.fit_naive_bayes(split.where(F.col("part") == "train"))
     found = ml.score(model, split.where(F.col("part") == "holdout"), ["id", "label"])
     other = _gnb(split).select("id", F.col("prediction").alias("prediction_ref"), F.col("p_churn").alias("p_churn_ref"))
@@ -102,7 +104,7 @@ def _lr(split: DataFrame) -> DataFrame:
 
 def lr_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Multinomial L2 logistic regression (C = 1, unscaled) on the 80 % part."""
-    return _lr(_materialised(eda_split(spark, folder)))
+    return _lr(materialised(eda_split(spark, folder)))
 
 
 def _svm(split: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def _svm(split: DataFrame) -> DataFrame:
 
 def svm_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate RBF-kernel SVM (gamma = 1/p, C = 1) on the 80 % part."""
-    return _svm(_materialised(eda_split(spark, folder)))
+    return _svm(materialised(eda_split(spark, folder)))
 
 
 def _knn(split: DataFrame, k: int, approx: bool = False) -> DataFrame:
@@ -124,7 +126,7 @@ def _knn(split: DataFrame, k: int, approx: bool = False) -> DataFrame:
 
 def knn1_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest training neighbour (Euclidean, unscaled, ties to the smaller id) of each hold-out user."""
-    found, hold = _knn(_materialised(eda_split(spark, folder)), 1)
+    found, hold = _knn(materialised(eda_split(spark, folder)), 1)
     first = found.where(F.col("rank") == 1).select(F.col("qid").alias("id"), F.col("nid").alias("neighbour_id"),
                                                    F.col("nlabel").cast("double").alias("prediction"))
     return hold.select("id", F.col("label").cast("double").alias("label")).join(first, "id", "left")
@@ -137,12 +139,12 @@ def _knn5(split: DataFrame) -> DataFrame:
 
 def knn5_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Majority vote of the 5 nearest training users of each hold-out user."""
-    return _knn5(_materialised(eda_split(spark, folder)))
+    return _knn5(materialised(eda_split(spark, folder)))
 
 
 def knn_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Five-neighbour vote among the training users in the cells around each hold-out user."""
-    found, hold = _knn(_materialised(eda_split(spark, folder)), 5, approx=True)
+    found, hold = _knn(materialised(eda_split(spark, folder)), 5, approx=True)
     return nn.vote(found, hold)
 
 
@@ -215,13 +217,13 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 def eda_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes, logistic regression, RBF SVM, 1-NN and 5-NN on one hold-out, one report row each."""
-    split = _materialised(eda_split(spark, folder))
+    split = materialised(eda_split(spark, folder))
     found, hold = _knn(split, 5)
     runs = {"gnb": _gnb(split), "lr": _lr(split), "svm": _svm(split),
             "knn1": nn.vote(found.where("rank = 1"), hold), "knn5": nn.vote(found, hold)}
     out = None
     for name, preds in runs.items():
-        row = ev.model_report(_materialised(preds)).select(F.lit(name).alias("model"), "*")
+        row = ev.model_report(materialised(preds)).select(F.lit(name).alias("model"), "*")
         out = row if out is None else out.unionByName(row)
     return out
 
@@ -230,19 +232,20 @@ def eda_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def rf_predict(spark: SparkSession, folder: str, seed: int = RF_SEED) -> DataFrame:
     """Random forest (100 trees, depth 3) fitted on the 95 % part, predicting the 5 % hold-out."""
-    split = _materialised(rf_split(spark, folder, seed))
+    split = materialised(rf_split(spark, folder, seed))
     model = ml.fit_forest(split.where(F.col("part") == "train"), seed=seed)
     return ml.score(model, split.where(F.col("part") == "holdout"), ["id", "label"])
 
 
-def cross_validated(rows: DataFrame, fit, folds: int, seed: int) -> DataFrame:
+def cross_validated(rows: DataFrame, fit, folds: int, seed: int, score=ml.score) -> DataFrame:
     """(id, label, prediction, p_churn): each of ``rows`` predicted by a model that never saw it.
 
-    A user's fold depends on seed and id alone.  ``fit`` gets the rows of all other folds.
+    A user's fold depends on seed and id alone.  ``fit`` gets the rows of all other folds, and
+    ``score`` its model, the rows of the fold and the columns to keep.
     """
     fold = F.floor(hash_uniform(seed, "id") * folds).cast("int")
-    rows = _materialised(rows.withColumn("fold", fold))
-    parts = [ml.score(fit(rows.where(F.col("fold") != k)), rows.where(F.col("fold") == k), ["id", "label"]) for k in range(folds)]
+    rows = materialised(rows.withColumn("fold", fold))
+    parts = [score(fit(rows.where(F.col("fold") != k)), rows.where(F.col("fold") == k), ["id", "label"]) for k in range(folds)]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -256,7 +259,7 @@ def rf_tuning(spark: SparkSession, folder: str, seed: int = RF_SEED, folds: int
     t = load_folder(spark, folder)
     vocab = fx.vocabulary(t.train_usage)
     labelled = fx.rf_features(t.train_usage, t.train_users, vocab).where(F.col("churned").isNotNull())
-    rows = _materialised(_model_rows(labelled, vocab, RF_EXTRA, True))
+    rows = materialised(model_rows(labelled, vocab, RF_EXTRA, True))
     runs = []
     for depth in max_depths:
         found = cross_validated(rows, lambda train: ml.fit_forest(train, max_depth=depth, seed=seed), folds, seed)
@@ -266,7 +269,7 @@ def rf_tuning(spark: SparkSession, folder: str, seed: int = RF_SEED, folds: int
         F.count("*").alias("n_users"), F.count_if(churned).alias("n_churned"), F.count_if(predicted & churned).alias("tp"),
         F.count_if(predicted & ~churned).alias("fp"))
     f1 = F.coalesce(F.try_divide(2 * F.col("tp"), F.col("tp") + F.col("fp") + F.col("n_churned")), F.lit(0.0))
-    scores = _materialised(counts.withColumn("f1", f1))
+    scores = materialised(counts.withColumn("f1", f1))
     best = scores.orderBy(F.desc("f1"), "max_depth").first()
     if best:
         ml.fit_forest(rows, max_depth=best.max_depth, seed=seed).write().save(f"{target}/forest")
@@ -281,16 +284,16 @@ def sequence_churn_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 def rf_holdout_report(spark: SparkSession, folder: str) -> DataFrame:
     """Classification report of the random forest on its hold-out."""
-    return ev.classification_report(_materialised(rf_predict(spark, folder)))
+    return ev.classification_report(materialised(rf_predict(spark, folder)))
 
 
 def _fit_full_forest(spark: SparkSession, folder: str, seed: int = RF_SEED):
     t = load_folder(spark, folder)
     vocab = fx.vocabulary(t.train_usage)
     train = fx.rf_features(t.train_usage, t.train_users, vocab).where(F.col("churned").isNotNull())
-    model = ml.fit_forest(_materialised(_model_rows(train, vocab, RF_EXTRA, True)), seed=seed)
+    model = ml.fit_forest(materialised(model_rows(train, vocab, RF_EXTRA, True)), seed=seed)
     test = fx.rf_features(t.test_usage, t.test_users, vocab, labelled=False)
-    return model, _materialised(_model_rows(test, vocab, RF_EXTRA, False)), vocab
+    return model, materialised(model_rows(test, vocab, RF_EXTRA, False)), vocab
 
 
 def score_test_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,9 +328,9 @@ def leaderboard_export(spark: SparkSession, folder: str, target: str | None = No
     """Naive Bayes fitted on the 80 % part scores the test users; written as a TSV and read back."""
     t = load_folder(spark, folder)
     vocab = fx.vocabulary(t.train_usage)
-    split = _materialised(eda_split(spark, folder))
+    split = materialised(eda_split(spark, folder))
     model = fit_gaussian_nb(split.where(F.col("part") == "train"))
-    test = _model_rows(fx.eda_features(t.test_usage, t.test_users, vocab, labelled=False),
+    test = model_rows(fx.eda_features(t.test_usage, t.test_users, vocab, labelled=False),
                        vocab, EDA_EXTRA, False)
     target = target or new_work_dir(spark, "leaderboard_export")
     sinks.write_leaderboard_tsv(model.transform(test), target)
@@ -339,7 +342,7 @@ def leaderboard_export(spark: SparkSession, folder: str, target: str | None = No
 def store_forest(spark: SparkSession, folder: str, target: str, seed: int = RF_SEED) -> None:
     """Write the training feature table, the feature names and the forest fitted on them under ``target``."""
     labelled = features_rf(spark, folder, target).where("churned is not null")
-    rows = _model_rows(labelled, stored_vocabulary(spark, target), RF_EXTRA, True)
+    rows = model_rows(labelled, stored_vocabulary(spark, target), RF_EXTRA, True)
     ml.fit_forest(rows, seed=seed).write().save(f"{target}/forest")
 
 
@@ -352,7 +355,7 @@ def score_with_stored_forest(spark: SparkSession, folder: str, source: str) -> D
     vocab = stored_vocabulary(spark, source)
     usage = read_usage(spark, f"{folder}/test_usage.parquet")
     users = read_users(spark, f"{folder}/test_users.parquet", labelled=False)
-    rows = _model_rows(fx.rf_features(usage, users, vocab, labelled=False), vocab, RF_EXTRA, False)
+    rows = model_rows(fx.rf_features(usage, users, vocab, labelled=False), vocab, RF_EXTRA, False)
     known = F.array_contains(vocab, F.col("feature_name"))
     seen = (distinct_usage(usage).where("feature_name is not null").groupBy("id")
             .agg(F.count_if(known).alias("n_known"), F.count_if(~known).alias("n_unknown")))
