@@ -17,9 +17,9 @@ many times, so only suffixes that can matter are sorted:
    smaller pieces, so that equal pieces combine before they are exchanged.
 5. The marked ranges of each text are merged and cut out.
 
-Which anchors are repeated, and which very often, is kept in bit tables of fixed
-size.  If they fill up, more text is sorted or counted than needed, and the result
-stays the same.
+Which anchors are repeated, and which very often, is kept in bit tables that grow with
+their number, up to ``MOST_BITS``.  If they fill up, more text is sorted or counted than
+needed, and the result stays the same.
 """
 
 from __future__ import annotations
@@ -39,10 +39,14 @@ from churnlens.llm.tables import read_table, stored, text_key
 
 LENGTH = 400
 GRAM = 64
-#: Slots of each bit table: 4 MB when sent to the executors.
-BITS = 1 << 25
+#: Slots of each bit table for every repeated anchor, rounded up to a power of two.
+SLOTS_EACH = 8
+#: Fewest and most slots of a bit table: 128 kB and 128 MB when sent to the executors.
+LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
 #: Text around anchors that occur more often than this is counted in pieces, not sorted in one partition.
 CROWD = 256
+#: A piece is common if it is more than one in so many; there are fewer common pieces than this.
+COMMON = 10_000
 #: Parts into which a piece is cut when equal and unequal text follow from the same middle.
 CUTS = 8
 #: Longer texts are searched in overlapping parts of this many bytes.
@@ -122,15 +126,16 @@ def anchors_of(length: int, gram: int):
 def _repeated_bits(hashes: DataFrame, crowd: int) -> tuple[bytes, bytes]:
     """Bit tables of the hashes that occur more than once, and more than ``crowd`` times.
 
-    At most BITS / 4 bytes reach the driver.
+    At most MOST_BITS / 4 bytes reach the driver.
     """
-    slot = F.col("hash").bitwiseAND(BITS - 1) + 1
+    often = stored(hashes.groupBy("hash").count().where("count > 1"), "frequent_anchors")
+    size = min(max(1 << (SLOTS_EACH * often.count()).bit_length(), LEAST_BITS), MOST_BITS)
+    slot = F.col("hash").bitwiseAND(size - 1) + 1
     place = F.bitmap_bit_position(slot)
-    parts = (hashes.groupBy("hash").count().where("count > 1")
-             .groupBy(F.bitmap_bucket_number(slot).alias("part"))
+    parts = (often.groupBy(F.bitmap_bucket_number(slot).alias("part"))
              .agg(F.bitmap_construct_agg(place).alias("repeated"),
                   F.bitmap_construct_agg(F.when(F.col("count") > crowd, place)).alias("crowded")))
-    repeated, crowded = bytearray(BITS // 8), bytearray(BITS // 8)
+    repeated, crowded = bytearray(size // 8), bytearray(size // 8)
     for r in parts.toLocalIterator():
         here = slice((r["part"] - 1) * 4096, r["part"] * 4096)
         repeated[here], crowded[here] = r["repeated"], r["crowded"]
@@ -151,7 +156,7 @@ def _around_repeated(docs: DataFrame, bits, length: int, gram: int) -> DataFrame
                     texts.append(text.encode())
             for numbers, begins, block in _parts(texts, length):
                 text, hashes, place, first, last = find_anchors(block, length, gram)
-                slot = (hashes & np.uint64(BITS - 1)).astype(np.int64)
+                slot = (hashes & np.uint64(8 * len(repeated) - 1)).astype(np.int64)
                 byte, bit = slot >> 3, (slot & 7).astype(np.uint8)
                 hit = np.flatnonzero(repeated[byte] >> bit & 1)
                 many = (crowded[byte] >> bit & 1).astype(bool)
@@ -232,6 +237,21 @@ def _pieces(around: DataFrame, size: int, length: int, gram: int) -> DataFrame:
             .withColumn("whole", F.xxhash64(F.lit(1), "around")))
 
 
+def _repeated_pieces(pieces: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The ``pieces`` whose kind occurs more than once.
+
+    The few common kinds are found where their pieces lie.  Their pieces take part in the join
+    of all others with a number of their own, which spreads them and matches nothing.
+    """
+    kind = ["middle", "whole"]
+    common = kinds.where(F.col("n") * COMMON > kinds.agg(F.sum("n")).scalar()).where("n > 1").select(*kind, F.lit(True).alias("common"))
+    spread = F.when(F.col("common"), F.xxhash64("a", "b", "start")).otherwise(F.lit(0))
+    # Always 0, but not as a constant, which Spark would drop from the keys of the join.
+    again = kinds.where("n > 1").select(*kind, F.pmod("n", F.lit(1).cast("bigint")).alias("spread"), F.lit(True).alias("again"))
+    return (pieces.select(*kind, "a", "b", "start", "end").join(F.broadcast(common), kind, "left").withColumn("spread", spread)
+            .join(again, [*kind, "spread"], "left").where("common or again"))
+
+
 def _crowded_ranges(around: DataFrame, length: int, gram: int) -> DataFrame:
     """Ranges of repeated bytes around anchors that occur very often.
 
@@ -243,8 +263,8 @@ def _crowded_ranges(around: DataFrame, length: int, gram: int) -> DataFrame:
         pieces = _pieces(around, size, length, gram)
         row = F.struct("anchor", "a", "b", "place", "start", "around")
         kinds = stored(pieces.groupBy("middle", "whole").agg(F.count("*").alias("n"), F.first(row).alias("row")), "passage_pieces")
-        found.append(pieces.join(kinds.where("n > 1").select("middle", "whole"), ["middle", "whole"])
-                     .select("a", "b", "start", (F.col("start") + F.octet_length("around")).alias("end")))
+        found.append(_repeated_pieces(pieces.withColumn("end", F.col("start") + F.octet_length("around")), kinds)
+                     .select("a", "b", "start", "end"))
         if size == 1:
             return reduce(DataFrame.union, found)
         mixed = kinds.groupBy("middle").count().where("count > 1").select("middle")
