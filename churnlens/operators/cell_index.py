@@ -32,17 +32,26 @@ PROBES = 4
 SMALL_CELL = 16
 #: Rows a query is compared with in all: half of them in the nearest large cell, a quarter in the next, and so on.
 CANDIDATES = 512
+#: Distances between rows and centres that a task holds at a time.
+DISTANCES = 1 << 21
 #: Rows per centre that the centres of large cells are fitted on.
 FIT_ROWS = 64
 
 
+def row_parts(n_rows: int, n_centres: int) -> list[slice]:
+    """Stretches of rows whose distances to all centres are held at a time."""
+    step = max(1, DISTANCES // n_centres)
+    return [slice(at, at + step) for at in range(0, n_rows, step)]
+
+
 def _nearest(x: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
     """Numbers of the ``n`` nearest centres of each row, the nearest first."""
-    away = (centres * centres).sum(axis=1) - 2 * (x @ centres.T)
-    return np.argsort(away, axis=1, kind="stable")[:, :n]
+    size = (centres * centres).sum(axis=1)
+    return np.concatenate([np.argsort(size - 2 * (x[part] @ centres.T), axis=1, kind="stable")[:, :n]
+                           for part in row_parts(len(x), len(centres))])
 
 
-def _large_cells(reference: DataFrame, n_rows: int, seed: int) -> np.ndarray:
+def large_cells(reference: DataFrame, n_rows: int, seed: int) -> np.ndarray:
     """Centres of the large cells, fitted on a sample whose size follows their number."""
     k = -(-n_rows // LARGE_CELL)
     share = min(1.0, 1.5 * k * FIT_ROWS / max(n_rows, 1))
@@ -54,7 +63,7 @@ def _large_cells(reference: DataFrame, n_rows: int, seed: int) -> np.ndarray:
     return np.stack(model.clusterCenters())
 
 
-def _cells_of(df: DataFrame, features: str, centres: np.ndarray, n: int) -> DataFrame:
+def cells_of(df: DataFrame, features: str, centres: np.ndarray, n: int) -> DataFrame:
     """``df`` with one row for each of the ``n`` nearest large cells, as ``cell``; ``probe`` counts them from 0."""
     if len(centres) == 1:
         return df.withColumns({"probe": F.lit(0), "cell": F.lit(0)})
@@ -71,8 +80,7 @@ def _small_cells(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Centres of small cells, the rows in order of their cell, and where each cell starts (and the last ends)."""
     centres = x[::SMALL_CELL]
     for _ in range(2):  # moves each centre to the middle of its rows, then deals the rows again
-        cell = np.concatenate([_nearest(x[at:at + 1024], centres, 1)[:, 0] for at in range(0, len(x), 1024)])
-        filled, cell = np.unique(cell, return_inverse=True)
+        filled, cell = np.unique(_nearest(x, centres, 1)[:, 0], return_inverse=True)
         sums = np.zeros((len(filled), x.shape[1]))
         np.add.at(sums, cell, x)
         centres = sums / np.bincount(cell)[:, None]
@@ -124,10 +132,10 @@ def approx_knn(queries: DataFrame, reference: DataFrame, k: int, features: str =
            .withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k).drop("copy")
            .withColumn("place", F.xxhash64(F.lit(seed), "nid")).checkpoint())
     asked = queries.select(F.col(key).alias("qid"), F.col(features).alias("qx")).checkpoint()
-    centres = _large_cells(ref, ref.count(), seed)
+    centres = large_cells(ref, ref.count(), seed)
     probes = min(PROBES, len(centres))
-    found = (_cells_of(asked.select("qx").distinct(), "qx", centres, probes).groupBy("cell")
-             .cogroup(_cells_of(ref, "rx", centres, 1).groupBy("cell"))
+    found = (cells_of(asked.select("qx").distinct(), "qx", centres, probes).groupBy("cell")
+             .cogroup(cells_of(ref, "rx", centres, 1).groupBy("cell"))
              .applyInPandas(_searcher(k, CANDIDATES, probes),
                             f"qx array<double>, nid {types[key]}, nlabel {types[label]}, dist2 double, n_compared bigint"))
     nearest = Window.partitionBy("qx").orderBy("dist2", "nid")

@@ -1,203 +1,142 @@
 """Exact k-nearest-neighbour search over feature arrays.
 
-The search never forms all query x reference pairs.  Both sides are
-projected on the two leading principal directions of the reference set
-(orthonormal, so projected distances never exceed true distances) and
-bucketed into square cells of side ``R``.  A query is matched, by cell
-equality, to the reference points of its 3 x 3 cell neighbourhood; that
-block contains every point within true distance ``R`` of the query.  A
-query that finds at least ``k`` candidates within ``R`` has its exact k
-nearest among them (ties included, since a tied point is also within
-``R``).  Queries that do not are retried with ``4 R``; once a cell spans
-the projected extent of both sides every reference point is a candidate,
-so the search always ends with the exact answer.  Ties break toward the
-smaller reference id.
-
-The first ``R`` comes from the interquartile range of the projections, so
-a few far outliers do not blow the cells up to the whole data set.  A
-dense cell is cut into tiles of at most about ``TILE`` reference rows and
-``TILE`` query rows (by a hash of the id); every tile is one group of a
-co-grouped ``applyInPandas`` that scores its pairs with numpy and returns
-only each query's best ``k`` and its count within ``R``.  A hot cell is
-thus spread over many tasks, and no pair list is ever materialised.
+The reference rows lie in cells around learned centres.  A query is first compared with
+all rows of the cell whose centre is nearest.  Its ``k``-th best distance there bounds what
+can still matter: another cell is searched only if the distance to its centre, less the
+distance from that centre to the cell's farthest row, is within the bound.  So nothing is
+missed, and no more cells are visited than the bound asks for.
+
+Of reference rows with equal features only the first ``k`` by id can be among the nearest,
+and queries with equal features are answered once.  A large cell is cut into tiles of about
+``TILE`` reference rows and ``TILE`` queries, each a group of its own that returns every
+query's best ``k``, so a crowded cell is spread over many tasks and no list of pairs is made.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.operators.cell_index import cells_of, large_cells, row_parts
 from churnlens.session import ensure_checkpoint_dir
 
-GROWTH = 4.0
-TILE = 1024
-# Cells of the tile table are broadcast to the tiling joins up to this many rows.
-TILE_TABLE_BROADCAST_ROWS = 2_000_000
+TILE = 2048
 QUERY_CHUNK = 64
+#: What rounding can add to a distance, relative to the lengths of the vectors.
+SLACK = 1e-9
 
 
-def squared_distance(a: Column, b: Column) -> Column:
-    """Sum of squared coordinate differences of two equal-length arrays."""
-    diffs = F.zip_with(a, b, lambda u, v: (u - v) * (u - v))
-    return F.aggregate(diffs, F.lit(0.0), lambda s, t: s + t)
+def _tile_scorer(k: int):
+    """Scores one tile: for every query its best ``k`` reference rows (by dist2, then id).
 
+    Squared distances are summed coordinate by coordinate, left to right.
+    """
+    def score(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        parts = [pd.DataFrame({c: [] for c in ("qx", "nid", "nlabel", "dist2")})]
+        if len(queries) and len(rows):
+            rows = rows.sort_values("nid")
+            x, nid, label = np.stack(rows["rx"].to_numpy()), rows["nid"].to_numpy(), rows["nlabel"].to_numpy()
+            for at in range(0, len(queries), QUERY_CHUNK):
+                asked = queries["qx"].iloc[at:at + QUERY_CHUNK].to_numpy()
+                q = np.stack(asked)
+                dist2 = np.zeros((len(q), len(x)))
+                for j in range(x.shape[1]):
+                    diff = q[:, j:j + 1] - x[None, :, j]
+                    dist2 += diff * diff
+                # The rows are in order of id, so a stable sort puts the smaller id first.
+                best = np.argsort(dist2, axis=1, kind="stable")[:, :k]
+                parts.append(pd.DataFrame({"qx": np.repeat(asked, best.shape[1]), "nid": nid[best.ravel()],
+                                           "nlabel": label[best.ravel()],
+                                           "dist2": np.take_along_axis(dist2, best, axis=1).ravel()}))
+        return pd.concat(parts[1:] or parts, ignore_index=True)
 
-def _dot(x: Column, w: list[float]) -> Column:
-    return F.aggregate(F.zip_with(x, F.array(*[F.lit(float(v)) for v in w]), lambda a, b: a * b),
-                       F.lit(0.0), lambda s, t: s + t)
+    return score
 
 
-def _principal_directions(ref: DataFrame, features: str, dim: int) -> list[list[float]]:
-    """Two leading principal directions of the reference vectors (as plain lists)."""
-    k = min(2, dim)
-    vecs = ref.select(array_to_vector(F.col(features)).alias("v"))
-    try:
-        model = PCA(k=k, inputCol="v", outputCol="p").fit(vecs)
-        pc = model.pc.toArray()
-        dirs = [list(pc[:, i]) for i in range(k)]
-    except Exception:
-        dirs = [[1.0 if j == i else 0.0 for j in range(dim)] for i in range(k)]
-    while len(dirs) < 2:
-        dirs.append([0.0] * dim)
-    return dirs
+def _search(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+    """(qx, nid, nlabel, dist2): the best ``k`` rows of every tile that queries and rows of one ``cell`` share."""
+    sizes = [df.groupBy("cell").agg(F.ceil(F.count("*") / TILE).alias(n)) for df, n in ((queries, "q_n"), (rows, "r_n"))]
+    tiles = sizes[0].join(sizes[1], "cell").checkpoint()
 
+    def dealt(df: DataFrame, by: str, own: str, other: str) -> DataFrame:
+        return (df.join(tiles, "cell").withColumn(own, F.pmod(F.xxhash64(by), F.col(f"{own}_n")))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_n") - 1))).drop("q_n", "r_n"))
 
-def _project(df: DataFrame, features: str, dirs) -> DataFrame:
-    return df.withColumns({"_p1": _dot(F.col(features), dirs[0]), "_p2": _dot(F.col(features), dirs[1])})
+    types = {f.name: f.dataType.simpleString() for f in rows.schema}
+    keys = ["cell", "q", "r"]
+    return (dealt(queries.select("cell", "qx"), "qx", "q", "r").groupBy(*keys)
+            .cogroup(dealt(rows.select("cell", "nid", "nlabel", "rx"), "nid", "r", "q").groupBy(*keys))
+            .applyInPandas(_tile_scorer(k), f"qx array<double>, nid {types['nid']}, nlabel {types['nlabel']}, dist2 double"))
 
 
-def _tile_scorer(k: int, radius2: float | None):
-    """Scores one tile: for every query its best ``k`` reference rows (by dist2, then id).
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    nearest = Window.partitionBy("qx").orderBy("dist2", "nid")
+    return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
 
-    Squared distances are summed coordinate by coordinate, left to right.
-    With ``radius2`` set only rows within it count, and the first row of a
-    query carries how many there were (``n_within``; 0 on its other rows).
-    """
-    def score(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        cols = ["qid", "nid", "nlabel", "dist2", "n_within"]
-        if q.empty or r.empty:
-            return pd.DataFrame({c: [] for c in cols})
-        rx = np.stack(r["rx"].to_numpy()).astype("float64")
-        nid = r["nid"].to_numpy()
-        order = np.argsort(nid, kind="stable")
-        rx, nid, nlabel = rx[order], nid[order], r["nlabel"].to_numpy()[order]
-        qx_all = np.stack(q["qx"].to_numpy()).astype("float64")
-        qid_all = q["qid"].to_numpy()
-        parts = []
-        for lo in range(0, len(q), QUERY_CHUNK):
-            qx = qx_all[lo:lo + QUERY_CHUNK]
-            d2 = np.zeros((len(qx), len(rx)))
-            for j in range(rx.shape[1]):
-                diff = qx[:, j:j + 1] - rx[None, :, j]
-                d2 += diff * diff
-            if radius2 is not None:
-                d2 = np.where(d2 <= radius2, d2, np.inf)
-            take = min(k, len(rx))
-            # Stable sort on rows already ordered by id: ties keep the smaller id first.
-            best = np.argsort(d2, axis=1, kind="stable")[:, :take]
-            bd2 = np.take_along_axis(d2, best, axis=1)
-            within = np.isfinite(d2).sum(axis=1)
-            keep = np.isfinite(bd2)
-            rows, slots = np.nonzero(keep)
-            n_within = np.where(slots == 0, within[rows], 0)
-            parts.append(pd.DataFrame({
-                "qid": qid_all[lo:lo + QUERY_CHUNK][rows], "nid": nid[best[rows, slots]],
-                "nlabel": nlabel[best[rows, slots]], "dist2": bd2[rows, slots], "n_within": n_within}))
-        return pd.concat(parts, ignore_index=True)
-    return score
+
+def _reach(rows: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Distance from each centre to the farthest row of its cell; below 0 for an empty cell."""
+    def farthest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                away = np.sqrt(((np.stack(batch["rx"].to_numpy()) - centres[batch["cell"]]) ** 2).sum(axis=1))
+                yield pd.DataFrame({"cell": batch["cell"], "away": away}).groupby("cell", as_index=False).max()
+
+    reach = np.full(len(centres), -np.inf)
+    for cell, away in rows.select("cell", "rx").mapInPandas(farthest, "cell int, away double").groupBy("cell").agg(
+            F.max("away")).collect():
+        reach[cell] = away
+    return reach
 
 
-def _tiled(df: DataFrame, tiles: DataFrame, id_col: str, own: str, other: str) -> DataFrame:
-    """Rows of one side with their tile: own block by id hash, replicated over the other side's blocks."""
-    return (df.join(tiles, ["c1", "c2"])
-            .withColumn(own + "_blk", F.pmod(F.xxhash64(id_col), F.col(own + "_n")))
-            .withColumn(other + "_blk", F.explode(F.sequence(F.lit(0), F.col(other + "_n") - 1)))
-            .drop("q_n", "r_n"))
+def _further_cells(queries: DataFrame, centres: np.ndarray, reach: np.ndarray) -> DataFrame:
+    """(cell, qx) of all cells but a query's own ``cell`` that may hold rows within its squared distance ``limit``."""
+    size = (centres * centres).sum(axis=1)
 
+    @F.pandas_udf("array<int>")
+    def further(qx: pd.Series, own: pd.Series, limit: pd.Series) -> pd.Series:
+        found = []
+        for part in row_parts(len(qx), len(centres)):
+            q = np.stack(qx[part].to_numpy())
+            both = (q * q).sum(axis=1)[:, None] + size
+            away = np.sqrt(np.maximum(both * (1 - SLACK) - 2 * (q @ centres.T), 0))
+            near = away <= (np.sqrt(limit[part].to_numpy())[:, None] + reach) * (1 + SLACK)
+            near[np.arange(len(q)), own[part]] = False
+            found += [np.flatnonzero(row).astype(np.int32) for row in near]
+        return pd.Series(found, dtype=object)
 
-def _search_cells(probes: DataFrame, cells_ref: DataFrame, k: int, radius: float | None,
-                  key_type: str, label_type: str) -> DataFrame:
-    """(qid, nid, nlabel, dist2, n_within) of every tile the probes and reference rows share."""
-    r_n = cells_ref.groupBy("c1", "c2").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("r_n"))
-    q_n = probes.groupBy("c1", "c2").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("q_n"))
-    tiles = r_n.join(q_n, ["c1", "c2"]).checkpoint(eager=True)
-    if tiles.count() <= TILE_TABLE_BROADCAST_ROWS:
-        tiles = F.broadcast(tiles)
-    q_side = _tiled(probes, tiles, "qid", "q", "r").select("c1", "c2", "q_blk", "r_blk", "qid", "qx")
-    r_side = _tiled(cells_ref, tiles, "nid", "r", "q").select("c1", "c2", "q_blk", "r_blk", "nid", "nlabel", "rx")
-    keys = ["c1", "c2", "q_blk", "r_blk"]
-    schema = (f"qid {key_type}, nid {key_type}, nlabel {label_type}, dist2 double, n_within bigint")
-    scorer = _tile_scorer(k, None if radius is None else radius * radius)
-    return q_side.groupBy(*keys).cogroup(r_side.groupBy(*keys)).applyInPandas(scorer, schema)
+    return queries.select("qx", F.explode(further("qx", "cell", "limit")).alias("cell"))
 
 
 def exact_knn(queries: DataFrame, reference: DataFrame, k: int, features: str = "x",
-              key: str = "id", label: str = "label") -> DataFrame:
+              key: str = "id", label: str = "label", seed: int = 7) -> DataFrame:
     """(qid, nid, nlabel, dist2, rank) for the exact ``k`` nearest reference rows of each query.
 
     ``queries`` and ``reference`` hold ``key`` and an ``array<double>``
     ``features`` column; ``reference`` also holds ``label``.  Fewer than
     ``k`` rows come back only when the reference set is smaller than ``k``.
+    Equal distances are ranked by smaller id.
     """
-    spark = queries.sparkSession
-    ensure_checkpoint_dir(spark)
-    key_type = reference.schema[key].dataType.simpleString()
-    label_type = reference.schema[label].dataType.simpleString()
-    dim = len(reference.select(features).first()[0])
-    dirs = _principal_directions(reference, features, dim)
-    ref = (_project(reference.select(F.col(key).alias("nid"), F.col(label).alias("nlabel"),
-                                     F.col(features).alias("rx")), "rx", dirs)
-           .checkpoint(eager=True))
-    pending = (_project(queries.select(F.col(key).alias("qid"), F.col(features).alias("qx")), "qx", dirs)
-               .checkpoint(eager=True))
-    ext = [F.min("_p1"), F.max("_p1"), F.min("_p2"), F.max("_p2")]
-    r_ext, q_ext = ref.agg(*ext, F.count(F.lit(1))).first(), pending.agg(*ext).first()
-    n_ref = r_ext[4]
-    if n_ref == 0 or q_ext[0] is None:
-        return spark.createDataFrame([], f"qid {key_type}, nid {key_type}, nlabel {label_type}, "
-                                         "dist2 double, rank int")
-    span = max(max(r_ext[1], q_ext[1]) - min(r_ext[0], q_ext[0]),
-               max(r_ext[3], q_ext[3]) - min(r_ext[2], q_ext[2]), 1e-9)
-    quart = ref.approxQuantile(["_p1", "_p2"], [0.25, 0.75], 0.001)
-    spread = max(quart[0][1] - quart[0][0], quart[1][1] - quart[1][0])
-    if not spread > 0:
-        spread = span
-    radius = max(spread * math.sqrt(k / n_ref), span * 1e-9, 1e-9)
-    offsets = F.array(*[F.struct(F.lit(a).alias("d1"), F.lit(b).alias("d2"))
-                        for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    found = []
-    while True:
-        final = radius >= span
-        cells_ref = ref.select("nid", "nlabel", "rx", F.floor(F.col("_p1") / radius).alias("c1"),
-                               F.floor(F.col("_p2") / radius).alias("c2"))
-        probes = (pending.withColumn("o", F.explode(offsets))
-                  .select("qid", "qx",
-                          (F.floor(F.col("_p1") / radius) + F.col("o.d1")).alias("c1"),
-                          (F.floor(F.col("_p2") / radius) + F.col("o.d2")).alias("c2")))
-        cand = _search_cells(probes, cells_ref, k, None if final else radius, key_type, label_type)
-        w = Window.partitionBy("qid").orderBy("dist2", "nid")
-        ranked = (cand.withColumn("rank", F.row_number().over(w))
-                  .withColumn("n_cand", F.sum("n_within").over(Window.partitionBy("qid"))))
-        ok = F.lit(True) if final else (F.col("n_cand") >= k)
-        done = (ranked.where(ok & (F.col("rank") <= k))
-                .select("qid", "nid", "nlabel", "dist2", "rank").checkpoint(eager=True))
-        found.append(done)
-        if final:
-            break
-        pending = pending.join(done.select("qid").distinct(), "qid", "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        radius *= GROWTH
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out
+    ensure_checkpoint_dir(queries.sparkSession)
+    same = Window.partitionBy("rx").orderBy("nid")
+    rows = (reference.select(F.col(key).alias("nid"), F.col(label).alias("nlabel"), F.col(features).alias("rx"))
+            .withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k).drop("copy").checkpoint())
+    asked = queries.select(F.col(key).alias("qid"), F.col(features).alias("qx")).checkpoint()
+    centres = large_cells(rows, rows.count(), seed)
+    rows = cells_of(rows, "rx", centres, 1).checkpoint()
+    points = cells_of(asked.select("qx").distinct(), "qx", centres, 1).checkpoint()
+    best = _ranked(_search(points, rows, k), k)
+    if len(centres) > 1:
+        best = best.checkpoint()
+        limits = best.where(F.col("rank") == k).select("qx", F.col("dist2").alias("limit"))
+        bounded = points.join(limits, "qx", "left").withColumn("limit", F.coalesce("limit", F.lit(float("inf"))))
+        others = _further_cells(bounded, centres, _reach(rows, centres)).checkpoint()
+        best = _ranked(best.drop("rank").unionByName(_search(others, rows, k)), k)
+    return asked.join(best, "qx").select("qid", "nid", "nlabel", "dist2", "rank")
 
 
 def vote(neighbours: DataFrame, queries: DataFrame, key: str = "id", label: str = "label") -> DataFrame:

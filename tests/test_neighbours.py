@@ -2,13 +2,14 @@
 
 The inputs include repeated points (ties broken by the smaller id), a far
 outlier on the reference side, a query far outside the reference range,
-a dense cluster that fills one grid cell with many tiles, and k larger
+a dense cluster that fills one cell with many tiles, rows in many cells, and k larger
 than the reference set.
 """
 
 import numpy as np
 import pytest
 
+from churnlens.operators import cell_index
 from churnlens.operators import neighbours as nn
 
 
@@ -56,3 +57,23 @@ def test_k_above_reference_size_returns_all(spark):
     r = [(i, 1, [float(i), 0.0]) for i in range(3)]
     q = [(10, [0.2, 0.0]), (11, [100.0, 5.0])]
     assert _run(spark, q, r, 5) == _brute(q, r, 5)
+
+
+@pytest.mark.parametrize("scale", [0.1, 3.0])
+def test_neighbours_in_other_cells_are_found(spark, monkeypatch, scale):
+    monkeypatch.setattr(cell_index, "LARGE_CELL", 40)
+    monkeypatch.setattr(nn, "TILE", 32)
+    middles = _points(6, 8, 4, scale=3.0)
+    near = lambda seed, n: [[a + b for a, b in zip(middles[i % 8], x)] for i, x in enumerate(_points(seed, n, 4, scale))]
+    ref_x = near(7, 400) + [[1.0, 2.0, 3.0, 4.0]] * 100 + [[1e6, 0.0, 0.0, 0.0]]
+    r = [(i, i % 2, x) for i, x in enumerate(ref_x)]
+    q = [(5000 + i, x) for i, x in enumerate(near(8, 60) + [[1.0, 2.0, 3.0, 4.0]] * 20 + [[9e5, 1.0, 0.0, 0.0]])]
+    assert _run(spark, q, r, 5) == _brute(q, r, 5)
+
+
+def test_no_rows(spark):
+    r, q = [(1, 0, [1.0])], [(2, [1.0])]
+    df = spark.createDataFrame(r, "id bigint, label int, x array<double>")
+    asked = spark.createDataFrame(q, "id bigint, x array<double>")
+    assert nn.exact_knn(asked, df.limit(0), 1).collect() == []
+    assert nn.exact_knn(asked.limit(0), df, 1).collect() == []
