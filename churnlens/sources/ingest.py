@@ -8,9 +8,9 @@ with null dates.  A small report counts the repeated rows removed.
 
 Usage: both logs are read with explicit schemas, exact repeats are removed,
 every other row is kept as stored.  The table is partitioned by cohort and
-event day; within a day rows are spread over a fixed number of files by a
-hash of the whole row, so a hot account or a hot day never lands in a
-single task.  Rows whose id is unknown to the same cohort's export are
+event day.  Adaptive execution splits the write of a large day into tasks of
+its advisory partition size and joins small days in one, so the number of
+files follows the data, and a hot account or day never lands in a single task.  Rows whose id is unknown to the same cohort's export are
 flagged and copied to a quarantine table.
 """
 
@@ -26,7 +26,6 @@ from churnlens.sources.tables import distinct_usage, read_usage, read_users
 USER_COLUMNS = ["cohort", "id", "installation_date", "subscription_date", "initial_device",
                 "churned", "bad_dates"]
 USAGE_COLUMNS = ["cohort", *schemas.USAGE_COLUMNS, "event_day", "known_user"]
-FILES_PER_DAY = 8
 
 
 def _typed_users(raw: DataFrame, cohort: str) -> DataFrame:
@@ -71,7 +70,7 @@ def ingest_users(spark: SparkSession, train_path: str, test_path: str, target: s
 
 
 def ingest_usage(spark: SparkSession, logs: dict[str, str], exports: dict[str, str], target: str,
-                 fmt: str = "parquet", files_per_day: int = FILES_PER_DAY) -> DataFrame:
+                 fmt: str = "parquet") -> DataFrame:
     """Write ``target/usage`` (by cohort and event_day) and ``target/usage_quarantine``.
 
     ``logs`` and ``exports`` map cohort names to the usage log and user
@@ -87,8 +86,7 @@ def ingest_usage(spark: SparkSession, logs: dict[str, str], exports: dict[str, s
                         F.to_date("end_use_date").alias("event_day"),
                         F.coalesce(F.col("known_user"), F.lit(False)).alias("known_user")))
         parts = part if parts is None else parts.unionByName(part)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in schemas.USAGE_COLUMNS]), F.lit(files_per_day))
-    (parts.repartition("cohort", "event_day", spread)
+    (parts.hint("rebalance", "cohort", "event_day")
      .write.partitionBy("cohort", "event_day").parquet(f"{target}/usage"))
     table = read_usage_table(spark, f"{target}/usage")
     table.where(~F.col("known_user")).write.partitionBy("cohort").parquet(f"{target}/usage_quarantine")

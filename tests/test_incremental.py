@@ -50,6 +50,23 @@ def test_ingest_usage_laws(spark, folder):
     assert unknown > 0
 
 
+def test_large_days_are_split_over_files(spark, small):
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    files = []
+    try:
+        for size in ("64MB", "2KB"):
+            for key, value in (settings | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": size}).items():
+                spark.conf.set(key, value)
+            table = jobs.ingest_usage(spark, small, _fresh()).select("cohort", "event_day", F.input_file_name().alias("file"))
+            per_day = table.groupBy("cohort", "event_day").agg(F.count_distinct("file").alias("n"))
+            files.append(per_day.agg(F.max("n")).first()[0])
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert files[0] == 1 < files[1], files
+
+
 def test_incremental_load_restart_and_rerun(spark, folder):
     usage = load_folder(spark, folder).train_usage.where("logged_at < timestamp_ntz'2025-03-25'")
     want = distinct_usage(usage).withColumn("arrival_day", F.to_date("logged_at")).collect()
