@@ -196,5 +196,8 @@ def eda_features(usage_raw: DataFrame, users_raw: DataFrame, vocab: Column,
 
 def feature_vector(extra: list[str]) -> Column:
     """Dense ``array<double>``: ``feature_counts`` in the order of :func:`with_names`, then ``extra`` columns; nulls as 0."""
-    counts = F.transform(_count_values("feature_counts"), lambda n: n.cast("double"))
-    return F.concat(counts, F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in extra]))
+    # Looking up every name costs far more than reading the values of a map that already has these names in order.
+    in_order = F.map_keys("feature_counts") == F.col("_names")
+    counts = F.when(in_order, F.map_values("feature_counts")).otherwise(_count_values("feature_counts"))
+    return F.concat(F.transform(counts, lambda n: n.cast("double")),
+                    F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in extra]))
