@@ -77,3 +77,21 @@ def test_no_rows(spark):
     asked = spark.createDataFrame(q, "id bigint, x array<double>")
     assert nn.exact_knn(asked, df.limit(0), 1).collect() == []
     assert nn.exact_knn(asked.limit(0), df, 1).collect() == []
+
+
+def test_far_rows_do_not_open_every_cell(spark, monkeypatch):
+    monkeypatch.setattr(cell_index, "LARGE_CELL", 40)
+    monkeypatch.setattr(nn, "TILE", 40)
+    searched, search = [], nn._search
+
+    def counted(queries, *rest):
+        searched.append(queries.count())
+        return search(queries, *rest)
+
+    monkeypatch.setattr(nn, "_search", counted)
+    far = [[300.0, 0.0], [-300.0, 0.0], [0.0, 300.0], [0.0, -300.0]]
+    line = lambda seed, n: [[i * 1000.0 / n, *x] for i, x in enumerate(_points(seed, n, 2, 0.1))]
+    r = [(i, 0, x) for i, x in enumerate(line(9, 640) + [[i * 25.0, *far[i % 4]] for i in range(40)])]
+    q = [(5000 + i, x) for i, x in enumerate(line(10, 100))]
+    assert _run(spark, q, r, 5) == _brute(q, r, 5)
+    assert searched[0] == len(q) and searched[1] <= 2 * len(q)
