@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.dates import parse_exact_timestamp
 from churnlens.operators import features as fx
 from churnlens.plans import features as jobs
+from churnlens.sources import incremental
 from churnlens.sources.incremental import (_log, incremental_usage_load, last_committed_day, read_usage_target,
                                            upsert_rf_features)
 from churnlens.sources.tables import distinct_usage, load_folder
@@ -120,3 +121,15 @@ def test_a_day_that_was_still_filling_is_loaded_again(spark, folder):
 def test_dates_must_match_exactly(spark):
     texts = spark.createDataFrame([("2025-03-01 10:00:00",), ("2025-03-01 10:00:00\n",)], "t string")
     assert [r[0] is None for r in texts.select(parse_exact_timestamp("t")).collect()] == [False, True]
+
+
+def test_upsert_does_not_broadcast_the_users_for_each_day(spark, folder, monkeypatch):
+    t, plans, merged = load_folder(spark, folder), [], incremental._merged
+
+    def seen(*args):
+        plans.append(merged(*args))
+        return plans[-1]
+
+    monkeypatch.setattr(incremental, "_merged", seen)
+    upsert_rf_features(spark, t.train_usage, t.train_users, _fresh(), max_batches=1)
+    assert "strategy=merge" in plans[0]._jdf.queryExecution().optimizedPlan().toString()
