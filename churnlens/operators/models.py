@@ -3,7 +3,8 @@
 * random forest (``RandomForestClassifier``);
 * multinomial logistic regression with an L2 penalty stated as the inverse
   strength ``C`` on the summed log-loss (Spark's ``regParam`` is per row,
-  so ``regParam = 1 / (n C)``), unscaled inputs;
+  so ``regParam = 1 / (n C)``), unscaled inputs, turned to their principal
+  directions while fitting;
 * RBF-kernel support vector classifier approximated by random Fourier
   features (Rahimi and Recht, 2007) and a linear SVM with the same
   soft-margin penalty, plus Platt scaling for ``p_churn``.
@@ -20,10 +21,16 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (LinearSVC, LogisticRegression, LogisticRegressionModel, NaiveBayes, NaiveBayesModel,
                                        RandomForestClassificationModel, RandomForestClassifier)
+from pyspark.ml.feature import PCA, PCAModel, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Inputs that are turned to their principal directions at most; the matrix for it grows with their square.
+TURNED_INPUTS = 1_000
+
 
 def as_vectors(df: DataFrame, features: str = "x", out: str = "features") -> DataFrame:
     return df.withColumn(out, array_to_vector(F.col(features)))
@@ -53,13 +60,51 @@ def fit_naive_bayes(train: DataFrame, label: str = "label") -> NaiveBayesModel:
     return NaiveBayes(featuresCol="features", labelCol=label, modelType="gaussian").fit(as_vectors(train))
 
 
+class TurnedLogistic:
+    """A logistic regression on turned inputs, with the weights it has on the inputs as they are."""
+
+    def __init__(self, turn: PCAModel, kept: VectorSlicer, model: LogisticRegressionModel):
+        self.turn, self.kept, self.model = turn, kept, model
+
+    @property
+    def interceptVector(self) -> DenseVector:
+        return self.model.interceptVector
+
+    @property
+    def coefficientMatrix(self) -> DenseMatrix:
+        weights = self.model.coefficientMatrix.toArray() @ self.turn.pc.toArray()[:, self.kept.getIndices()].T
+        return DenseMatrix(*weights.shape, weights.ravel(order="F"))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        turned = self.turn.transform(df.withColumnRenamed("features", "inputs"))
+        return self.model.transform(self.kept.transform(turned)).drop("features", "turned").withColumnRenamed("inputs", "features")
+
+
+def _principal_directions(train: DataFrame) -> tuple[PCAModel, VectorSlicer]:
+    """Turns ``inputs`` to their principal directions, and keeps as ``features`` those in which the rows differ."""
+    rows = as_vectors(train, out="inputs")
+    turn = PCA(k=len(train.select("x").first()[0]), inputCol="inputs", outputCol="turned").fit(rows)
+    spread = turn.transform(rows).select(Summarizer.std(F.col("turned"))).first()[0].toArray()
+    kept = np.flatnonzero(spread > 1e-10 * np.linalg.norm(spread))
+    return turn, VectorSlicer(inputCol="turned", outputCol="features", indices=kept.tolist())
+
+
 def fit_logistic(train: DataFrame, C: float = 1.0, label: str = "label",
-                 max_iter: int = 1000, tol: float = 1e-8) -> LogisticRegressionModel:
-    """Multinomial logistic regression minimising ``||w||^2 / 2 + C * sum(log-loss)``."""
-    n = train.count()
+                 max_iter: int = 1000, tol: float = 1e-8) -> LogisticRegressionModel | TurnedLogistic:
+    """Multinomial logistic regression minimising ``||w||^2 / 2 + C * sum(log-loss)``.
+
+    Counts of features rise and fall together, which takes the optimiser hundreds of passes over
+    the rows.  Along their principal directions they do not, and since turning the inputs leaves
+    all lengths as they are, the minimum is the same.
+    """
+    n, width = train.select(F.count("*"), F.max(F.size("x"))).first()
     lr = LogisticRegression(featuresCol="features", labelCol=label, family="multinomial",
                             regParam=1.0 / (n * C), elasticNetParam=0.0, standardization=False,
                             maxIter=max_iter, tol=tol)
+    if n > 1 and width <= TURNED_INPUTS:
+        turn, kept = _principal_directions(train)
+        if kept.getIndices():
+            return TurnedLogistic(turn, kept, lr.fit(kept.transform(turn.transform(as_vectors(train, out="inputs")))))
     return lr.fit(as_vectors(train))
 
 

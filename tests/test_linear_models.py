@@ -48,6 +48,19 @@ def test_logistic_regression_finds_the_minimum(spark, small):
     assert (found["prediction"] == (found["p_churn"] > 0.5)).all()
 
 
+def test_logistic_regression_needs_few_passes_over_counts_that_rise_together(spark):
+    rnd = np.random.default_rng(4)
+    uses = np.append(rnd.lognormal(3, 1.3, 1999), 200_000)  # one account is far busier than all others
+    x = rnd.poisson(uses[:, None] / np.arange(1, 41) ** 1.2).astype(float)
+    y = (rnd.random(2000) < 1 / (1 + np.exp(0.3 * (x[:, 5] - x[:, 6])))).astype(int)
+    rows = spark.createDataFrame([(int(label), v.tolist()) for label, v in zip(y, x)], "label int, x array<double>")
+    w, loss = _newton(x, y.astype(float))
+    model = ml.fit_logistic(rows, max_iter=60)
+    own = np.append(model.interceptVector[1] - model.interceptVector[0],
+                    model.coefficientMatrix.toArray()[1] - model.coefficientMatrix.toArray()[0])
+    assert loss(own) <= loss(w) * (1 + 1e-6)
+
+
 def test_fourier_features_multiply_to_the_kernel(spark):
     x = np.random.default_rng(1).normal(0, 1, (30, 4))
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id int, x array<double>")
