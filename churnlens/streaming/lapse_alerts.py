@@ -19,7 +19,7 @@ from churnlens.streaming import usage_stream as us
 
 
 def lapse_alerts(spark: SparkSession, landing: str, users_raw: DataFrame, target: str, quiet_days: int = 7,
-                 files_per_trigger: int = us.FILES_PER_TRIGGER) -> DataFrame:
+                 files_per_trigger: int | None = None) -> DataFrame:
     """(id, last_active, alert_at, returned_at): subscribers silent for ``quiet_days`` by the newest use of anyone.
 
     Reads what has landed since the last run with the same ``target``, and returns the alerts
