@@ -1,9 +1,9 @@
 """Editing sessions: uses of one account with no long pause between them.
 
-Rows are sorted by account and time in ranges, so a busy account lies in several
-partitions.  Sessions are found inside each of them first.  One small row for each
-account and partition then tells whether the account's first session there goes on from
-the partition before, and how many sessions came earlier.
+Sessions are found inside each day of an account first, so a busy account is spread over
+many tasks, and there are as many tasks as the number of rows asks for.  One small row for
+each account and day then tells whether the account's first session there goes on from the
+day before, and how many sessions came earlier.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from churnlens.functions import micros_between
 from churnlens.session import ensure_checkpoint_dir
 
 MINUTE_US = 60_000_000
+#: Rows that a task sorts at a time, on average.
+TASK_ROWS = 1_000_000
 
 
 def usage_sessions(usage: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -25,27 +27,29 @@ def usage_sessions(usage: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """
     ensure_checkpoint_dir(usage.sparkSession)
     paused = lambda start, end: micros_between(start, end) > gap_minutes * MINUTE_US
-    placed = (usage.select("id", "end_use_date", "feature_name", "accepted", "usage_duration")
-              .repartitionByRange("id", "end_use_date").withColumn("part", F.spark_partition_id()).checkpoint())
+    rows = (usage.select("id", "end_use_date", "feature_name", "accepted", "usage_duration")
+            .withColumn("day", F.to_date("end_use_date")).checkpoint())
+    tasks = max(rows.count() // TASK_ROWS + 1, int(usage.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    inside = Window.partitionBy("part", "id").orderBy("end_use_date")
+    inside = Window.partitionBy("id", "day").orderBy("end_use_date")
     opens = F.coalesce(paused(F.lag("end_use_date").over(inside), "end_use_date"), F.lit(False)).cast("int")
-    pieces = (placed.withColumn("opens", opens).withColumn("nth", F.sum("opens").over(inside))
-              .groupBy("part", "id", "nth", "feature_name")
+    totals = [F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("n_uses").alias("n_uses"),
+              F.sum("n_accepted").alias("n_accepted"), F.sum("total_duration").alias("total_duration")]
+    pieces = (rows.repartition(tasks, "id", "day").withColumn("opens", opens).withColumn("nth", F.sum("opens").over(inside))
+              .groupBy("id", "day", "nth", "feature_name")
               .agg(F.min("end_use_date").alias("started"), F.max("end_use_date").alias("ended"),
                    F.count("*").alias("n_uses"), F.count_if(F.col("accepted") == 1).alias("n_accepted"),
-                   F.sum("usage_duration").alias("total_duration")).checkpoint())
+                   F.sum("usage_duration").alias("total_duration"))
+              .groupBy("id", "day", "nth").agg(F.collect_list("feature_name").alias("features"), *totals).checkpoint())
 
-    parts = Window.partitionBy("id").orderBy("part")
-    new = F.coalesce(paused(F.lag("ended").over(parts), "started"), F.lit(True)).cast("int")
-    blocks = (pieces.groupBy("part", "id").agg(F.min("started").alias("started"), F.max("ended").alias("ended"),
-                                               F.max("nth").alias("more"))
+    days = Window.partitionBy("id").orderBy("day")
+    new = F.coalesce(paused(F.lag("ended").over(days), "started"), F.lit(True)).cast("int")
+    blocks = (pieces.groupBy("id", "day").agg(F.min("started").alias("started"), F.max("ended").alias("ended"),
+                                              F.max("nth").alias("more"))
               .withColumn("new", new)
-              .select("part", "id", (F.sum(F.col("new") + F.col("more")).over(parts) - F.col("more")).alias("first_no")))
-    totals = [F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("n_uses").alias("n_uses"),
-              F.sum("n_accepted").alias("n_accepted"), F.sum("total_duration").alias("total_duration")]
-    by_feature = (pieces.join(blocks, ["part", "id"]).withColumn("session_no", F.col("first_no") + F.col("nth"))
-                  .groupBy("id", "session_no", "feature_name").agg(*totals))
-    sessions = by_feature.groupBy("id", "session_no").agg(F.count("feature_name").alias("n_features"), *totals)
+              .select("id", "day", (F.sum(F.col("new") + F.col("more")).over(days) - F.col("more")).alias("first_no")))
+    features = F.array_distinct(F.flatten(F.collect_list("features")))
+    sessions = (pieces.join(blocks, ["id", "day"]).withColumn("session_no", F.col("first_no") + F.col("nth"))
+                .groupBy("id", "session_no").agg(F.size(features).cast("bigint").alias("n_features"), *totals))
     return sessions.select("id", "session_no", "started", "ended", "n_uses", "n_features", "n_accepted",
                            F.coalesce("total_duration", F.lit(0.0)).alias("total_duration"))

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from churnlens.operators import sessions
 from churnlens.operators.sessions import usage_sessions
 from churnlens.schemas import USAGE
 
@@ -34,3 +35,19 @@ def test_pause_of_exactly_the_gap_goes_on(spark):
     rows = usage_sessions(_rows(spark, [(1, 0), (1, 30), (1, 30), (1, 61)])).orderBy("session_no").collect()
     assert [(r.n_uses, r.n_features) for r in rows] == [(3, 2), (1, 1)]
     assert usage_sessions(_rows(spark, []).where("id > 0")).count() == 0
+
+
+def test_more_rows_are_sorted_by_more_tasks(spark, monkeypatch):
+    """A task sorts a bounded number of rows, and a session that goes on past midnight stays one."""
+    monkeypatch.setattr(sessions, "TASK_ROWS", 100)
+    rows, dealt = _rows(spark, [(i % 40, 20 * (i // 40)) for i in range(4000)]), []
+    repartition = type(rows).repartition
+
+    def counted(df, tasks, *by):
+        dealt.append(tasks)
+        return repartition(df, tasks, *by)
+
+    monkeypatch.setattr(type(rows), "repartition", counted)
+    got = usage_sessions(rows).collect()
+    assert dealt == [41]
+    assert sorted((r.id, r.session_no, r.n_uses, r.n_features) for r in got) == [(i, 1, 100, 2) for i in range(40)]
