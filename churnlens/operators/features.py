@@ -15,8 +15,8 @@ features always line up with training features.
 
 Plan shape: the log is deduplicated once, joined to the users' subscription
 dates (the rows of busy accounts stay spread over all partitions), and pre-aggregated to an
-``(id, feature_name, day_idx)`` grain.  Every per-user aggregate is then
-computed from that much smaller grain.
+``(id, feature_name, day_idx)`` grain.  All per-user columns are then
+computed from that much smaller grain in one pass.
 """
 
 from __future__ import annotations
@@ -107,26 +107,23 @@ def usage_grain(usage: DataFrame, users: DataFrame, busy: DataFrame | None = Non
                  F.count("usage_duration").alias("dur_n")))
 
 
-def sparse_feature_counts(grain: DataFrame, vocab: Column | None = None) -> DataFrame:
+def sparse_feature_counts(grain: DataFrame) -> DataFrame:
     """(id, counts) with a sparse name -> count map of the id's named rows.
 
-    One row per id with at least one non-null feature name.  With ``vocab``
-    only those names are counted (scoring on the training vocabulary); an id
-    whose names all lie outside it keeps its row with an empty map.
+    One row per id with at least one non-null feature name.
     """
     named = grain.where(F.col("feature_name").isNotNull())
-    per_name = named.groupBy("id", "feature_name").agg(F.sum("n").alias("n"))
-    entry = F.struct("feature_name", "n")
-    if vocab is not None:
-        entry = F.when(F.array_contains(vocab, F.col("feature_name")), entry)
-    return per_name.groupBy("id").agg(
-        F.map_from_entries(F.collect_list(entry)).alias("counts"))
+    return named.groupBy("id", "feature_name").agg(F.sum("n").alias("n")).groupBy("id").agg(_name_counts(None).alias("counts"))
 
 
-def mean_columns(grain: DataFrame) -> DataFrame:
-    return grain.groupBy("id").agg(
-        F.try_divide(F.sum("acc_sum"), F.sum("acc_n")).cast("double").alias("accepted"),
-        F.try_divide(F.sum("dur_sum"), F.sum("dur_n")).cast("double").alias("usage_duration"))
+def _name_counts(vocab: Column | None) -> Column:
+    """The sparse name -> count map of the named rows in a group; with ``vocab`` of those names only."""
+    known = F.col("feature_name").isNotNull() if vocab is None else F.array_contains(vocab, F.col("feature_name"))
+    return F.map_from_entries(F.collect_list(F.when(known, F.struct("feature_name", "n"))))
+
+
+def _mean(total: str, n: str) -> Column:
+    return F.try_divide(F.sum(total), F.sum(n)).cast("double")
 
 
 def busiest_days(grain: DataFrame) -> DataFrame:
@@ -161,10 +158,16 @@ def rf_features(usage_raw: DataFrame, users_raw: DataFrame, vocab: Column,
     """
     usage = distinct_usage(usage_raw)
     users = typed_users(users_raw)
-    grain = usage_grain(usage, users)
-    counts = sparse_feature_counts(grain, None if labelled else vocab)
-    table = (counts.join(mean_columns(grain), "id", "left")
-             .join(busiest_days(grain).drop("busiest_day_idx"), "id", "left"))
+    # Counts by name and by day come from one pass, so the log is shuffled once and not for each of them.
+    sums = (usage_grain(usage, users).groupingSets([["id", "feature_name"], ["id", "day_idx"]], "id", "feature_name", "day_idx")
+            .agg(F.grouping("feature_name").alias("by_day"), *[F.sum(c).alias(c) for c in ("n", "acc_sum", "acc_n", "dur_sum", "dur_n")]))
+    on_day = (F.col("by_day") == 1) & F.col("day_idx").isNotNull()
+    by_name = [F.when(F.col("by_day") == 0, F.col(c)).alias(c) for c in ("acc_sum", "acc_n", "dur_sum", "dur_n")]
+    table = (sums.select("id", "feature_name", "n", F.when(on_day, F.col("n")).alias("day_n"), *by_name)
+             .groupBy("id").agg(_name_counts(None if labelled else vocab).alias("counts"), F.count("feature_name").alias("_named"),
+                                _mean("acc_sum", "acc_n").alias("accepted"), _mean("dur_sum", "dur_n").alias("usage_duration"),
+                                F.max("day_n").alias("busiest_day_events"))
+             .where("_named > 0").drop("_named"))
     table = user_gap(users, table, "install_months", labelled)
     cols = ["id", dense_counts("counts").alias("feature_counts"), "accepted"]
     if labelled:
@@ -181,11 +184,10 @@ def eda_features(usage_raw: DataFrame, users_raw: DataFrame, vocab: Column,
     grain = (usage.groupBy("id", "feature_name")
              .agg(F.count(F.lit(1)).alias("n"),
                   F.sum("accepted").alias("acc_sum"),
-                  F.count("accepted").alias("acc_n"),
-                  F.sum("usage_duration").alias("dur_sum"),
-                  F.count("usage_duration").alias("dur_n")))
-    counts = sparse_feature_counts(grain, None if labelled else vocab)
-    table = counts.join(mean_columns(grain).drop("usage_duration"), "id", "left")
+                  F.count("accepted").alias("acc_n")))
+    table = (grain.groupBy("id").agg(_name_counts(None if labelled else vocab).alias("counts"), F.count("feature_name").alias("_named"),
+                                     _mean("acc_sum", "acc_n").alias("accepted"))
+             .where("_named > 0").drop("_named"))
     table = user_gap(users, table, "install_days", labelled)
     cols = ["id", dense_counts("counts").alias("feature_counts"), "accepted"]
     if labelled:

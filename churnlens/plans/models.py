@@ -230,13 +230,16 @@ def eda_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- random-forest job
 
-def rf_predict(spark: SparkSession, folder: str, seed: int = RF_SEED) -> DataFrame:
-    """Random forest (100 trees, depth 3) fitted on the 95 % part, predicting the 5 % hold-out."""
-    split = materialised(rf_split(spark, folder, seed))
+def _forest(split: DataFrame, seed: int) -> DataFrame:
     model = ml.fit_forest(split.where(F.col("part") == "train"), seed=seed)
     return ml.score(model, split.where(F.col("part") == "holdout"), ["id", "label"])
 
 
+def rf_predict(spark: SparkSession, folder: str, seed: int = RF_SEED) -> DataFrame:
+    """Random forest (100 trees, depth 3) fitted on the 95 % part, predicting the 5 % hold-out."""
+    return _forest(materialised(rf_split(spark, folder, seed)), seed)
+
+
 def cross_validated(rows: DataFrame, fit, folds: int, seed: int, score=ml.score) -> DataFrame:
     """(id, label, prediction, p_churn): each of ``rows`` predicted by a model that never saw it.
 
@@ -287,13 +290,18 @@ def rf_holdout_report(spark: SparkSession, folder: str) -> DataFrame:
     return ev.classification_report(materialised(rf_predict(spark, folder)))
 
 
-def _fit_full_forest(spark: SparkSession, folder: str, seed: int = RF_SEED):
+def _forest_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Column]:
+    """Inputs of all labelled users and of all test users, and the names that they count."""
     t = load_folder(spark, folder)
     vocab = fx.vocabulary(t.train_usage)
     train = fx.rf_features(t.train_usage, t.train_users, vocab).where(F.col("churned").isNotNull())
-    model = ml.fit_forest(materialised(model_rows(train, vocab, RF_EXTRA, True)), seed=seed)
     test = fx.rf_features(t.test_usage, t.test_users, vocab, labelled=False)
-    return model, materialised(model_rows(test, vocab, RF_EXTRA, False)), vocab
+    return materialised(model_rows(train, vocab, RF_EXTRA, True)), materialised(model_rows(test, vocab, RF_EXTRA, False)), vocab
+
+
+def _fit_full_forest(spark: SparkSession, folder: str, seed: int = RF_SEED):
+    train, test, vocab = _forest_rows(spark, folder)
+    return ml.fit_forest(train, seed=seed), test, vocab
 
 
 def score_test_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,8 +327,10 @@ def rf_submission(spark: SparkSession, folder: str, target: str | None = None) -
     The hold-out report is written beside the submission as parquet.
     """
     target = target or new_work_dir(spark, "rf_submission")
-    rf_holdout_report(spark, folder).write.parquet(f"{target}/holdout_report")
-    sinks.write_submission_csv(score_test_users(spark, folder), f"{target}/submission")
+    train, test, _ = _forest_rows(spark, folder)
+    found = materialised(_forest(hash_split(train, RF_HOLDOUT, RF_SEED), RF_SEED))
+    ev.classification_report(found).write.parquet(f"{target}/holdout_report")
+    sinks.write_submission_csv(ml.score(ml.fit_forest(train, seed=RF_SEED), test, ["id"]), f"{target}/submission")
     return sinks.read_submission_csv(spark, f"{target}/submission")
 
 

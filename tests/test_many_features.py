@@ -28,3 +28,18 @@ def test_dates_of_busy_and_other_accounts(spark):
     counts = {(r.known, r.one): r["count"] for r in found.groupBy(
         F.col("subscription_date").isNotNull().alias("known"), (F.col("id") == 1).alias("one")).count().collect()}
     assert counts == {(True, True): 3000, (True, False): 1998, (False, False): 1002 + 900}
+
+
+def test_log_is_shuffled_once_for_all_columns(spark):
+    """Counts by name, means and the busiest day share one pass; finding busy accounts takes the others."""
+    start = dt.datetime(2025, 3, 1)
+    uses = [(1, "Crop", 4.0, 0, 1), (1, "Crop", 2.0, 0, 0), (1, None, 6.0, 3, None),
+            (1, "Blur", None, 3, 1), (1, None, 0.0, 3, 1), (2, None, 1.0, 0, 1)]
+    usage = spark.createDataFrame([(i, name, took, start + dt.timedelta(days=day, seconds=k), ok, start)
+                                   for k, (i, name, took, day, ok) in enumerate(uses)], USAGE)
+    users = spark.createDataFrame([(1, "2025-02-01 00:00:00", "2025-03-01 00:00:00", None, 1, 0)], TRAIN_USERS)
+    table = fx.rf_features(usage, users, fx.vocabulary(usage))
+    rows = [(r.id, r.feature_counts, r.accepted, r.usage_duration, r.busiest_day_events) for r in table.collect()]
+    assert rows == [(1, {"Blur": 1, "Crop": 2}, 0.75, 3.0, 3)]
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Aggregate [" in line and "logged_at" in line for line in plan.splitlines()) == 3
