@@ -18,7 +18,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +27,12 @@ from pyspark.sql.utils import AnalysisException
 from churnlens.operators.images import IMAGE_HEIGHT, IMAGE_WIDTH
 
 DAYS, FEATURES = 7, 10          # reach of the two kinds of filters
+DAYS_BEFORE, FEATURES_BEFORE = 3, 4  # how much of it lies before the place that is written
 LEARNING_RATE = 0.01
 #: Steps per epoch; each takes its share of the training rows.
 STEPS = 5
 #: Images in one matrix product.
-CHUNK = 512
+CHUNK = 256
 STATE = "epoch int, step bigint, weights array<double>, mean array<double>, spread array<double>"
 
 
@@ -67,16 +67,22 @@ class ImageNetwork:
         return np.concatenate([p.ravel() for p in parts])
 
     def _forward(self, w: dict[str, np.ndarray], images: np.ndarray) -> dict[str, np.ndarray]:
-        seen = {"day_windows": sliding_window_view(np.pad(images, ((0, 0), (3, 3), (0, 0))), DAYS, axis=1)}
-        seen["days"] = np.maximum(seen["day_windows"] @ w["days"] + w["days_bias"], 0)
-        seen["feature_windows"] = sliding_window_view(np.pad(seen["days"], ((0, 0), (0, 0), (4, 5), (0, 0))), FEATURES, axis=2)
-        features = np.tensordot(seen["feature_windows"], w["features"], 2) + w["features_bias"]
-        seen["features"] = np.maximum(features, 0)
-        pairs = seen["features"].reshape(len(images), IMAGE_HEIGHT, IMAGE_WIDTH // 2, 2, -1)
-        seen["second"] = pairs[:, :, :, 1] > pairs[:, :, :, 0]
-        seen["pooled"] = pairs.max(axis=3).reshape(len(images), -1)
-        seen["dense"] = np.maximum(seen["pooled"] @ w["dense"] + w["dense_bias"], 0)
-        seen["p"] = 1 / (1 + np.exp(-np.clip(seen["dense"] @ w["out"] + w["out_bias"], -500, 500)))
+        """All signals of a chunk; the images lie along the last axis, so that each layer is one matrix product."""
+        n = len(images)
+        seen = {"images": np.ascontiguousarray(images.transpose(1, 2, 0)).reshape(IMAGE_HEIGHT, -1),
+                "days_matrix": _spread(w["days"], IMAGE_HEIGHT, DAYS_BEFORE).reshape(IMAGE_HEIGHT, -1),
+                "features_matrix": _spread(w["features"].swapaxes(0, 1), IMAGE_WIDTH, FEATURES_BEFORE)
+                .transpose(2, 0, 1, 3).reshape(self.day_filters * IMAGE_WIDTH, -1)}
+        days = (seen["days_matrix"].T @ seen["images"]).reshape(IMAGE_HEIGHT, self.day_filters, -1)
+        days += w["days_bias"][:, None]
+        seen["days"] = np.maximum(days, 0, out=days).reshape(IMAGE_HEIGHT, -1, n)
+        features = (seen["features_matrix"].T @ seen["days"]).reshape(IMAGE_HEIGHT, IMAGE_WIDTH // 2, 2, self.feature_filters, n)
+        features += w["features_bias"][:, None]
+        seen["features"] = np.maximum(features, 0, out=features)
+        seen["second"] = features[:, :, 1] > features[:, :, 0]
+        seen["pooled"] = features.max(axis=2).reshape(-1, n)
+        seen["dense"] = np.maximum(w["dense"].T @ seen["pooled"] + w["dense_bias"][:, None], 0)
+        seen["p"] = 1 / (1 + np.exp(-np.clip(w["out"] @ seen["dense"] + w["out_bias"], -500, 500)))
         return seen
 
     def probability(self, weights: np.ndarray, images: np.ndarray) -> np.ndarray:
@@ -92,25 +98,49 @@ class ImageNetwork:
         loss = -float(np.where(labels == 1, np.log(p), np.log(1 - p)).sum())
 
         out = seen["p"] - labels
-        grad["out"][:] = out @ seen["dense"]
+        grad["out"][:] = seen["dense"] @ out
         grad["out_bias"][...] = out.sum()
-        dense = np.outer(out, w["out"]) * (seen["dense"] > 0)
-        grad["dense"][:] = seen["pooled"].T @ dense
-        grad["dense_bias"][:] = dense.sum(axis=0)
-        pooled = (dense @ w["dense"].T).reshape(seen["second"].shape)
-        features = np.stack([pooled * ~seen["second"], pooled * seen["second"]], axis=3).reshape(seen["features"].shape)
+        dense = np.outer(w["out"], out) * (seen["dense"] > 0)
+        grad["dense"][:] = seen["pooled"] @ dense.T
+        grad["dense_bias"][:] = dense.sum(axis=1)
+        pooled = (w["dense"] @ dense).reshape(seen["second"].shape)
+        features = np.stack([pooled * ~seen["second"], pooled * seen["second"]], axis=2)
         features *= seen["features"] > 0
-        grad["features"][:] = np.tensordot(seen["feature_windows"], features, ([0, 1, 2], [0, 1, 2]))
-        grad["features_bias"][:] = features.sum(axis=(0, 1, 2))
-        days = np.zeros((len(images), IMAGE_HEIGHT, IMAGE_WIDTH + FEATURES - 1, self.day_filters))
-        for i in range(FEATURES):
-            days[:, :, i:i + IMAGE_WIDTH] += features @ w["features"][:, i].T
-        days = days[:, :, 4:4 + IMAGE_WIDTH] * (seen["days"] > 0)
-        grad["days"][:] = np.tensordot(seen["day_windows"], days, ([0, 1, 2], [0, 1, 2]))
-        grad["days_bias"][:] = days.sum(axis=(0, 1, 2))
+        grad["features_bias"][:] = features.sum(axis=(0, 1, 2, 4))
+        features = features.reshape(IMAGE_HEIGHT, -1, len(images))
+        by_place = (seen["days"] @ features.swapaxes(1, 2)).sum(axis=0)
+        by_place = by_place.reshape(self.day_filters, IMAGE_WIDTH, IMAGE_WIDTH, self.feature_filters).transpose(1, 2, 0, 3)
+        grad["features"][:] = _gathered(by_place, FEATURES, FEATURES_BEFORE).swapaxes(0, 1)
+        days = seen["features_matrix"] @ features
+        days *= seen["days"] > 0
+        grad["days_bias"][:] = days.reshape(IMAGE_HEIGHT, self.day_filters, -1).sum(axis=(0, 2))
+        by_place = seen["images"] @ days.reshape(IMAGE_HEIGHT * self.day_filters, -1).T
+        grad["days"][:] = _gathered(by_place.reshape(IMAGE_HEIGHT, IMAGE_HEIGHT, -1), DAYS, DAYS_BEFORE)
         return loss, g
 
 
+def _reach(size: int, length: int, before: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each place read and place written, which of a filter's ``length`` weights joins them, and whether one does."""
+    weight = np.arange(size)[:, None] - np.arange(size) + before
+    return weight, (weight >= 0) & (weight < length)
+
+
+def _spread(filters: np.ndarray, size: int, before: int) -> np.ndarray:
+    """Filters (length, ...) that slide over ``size`` places, as weights (place read, place written, ...)."""
+    weight, joined = _reach(size, len(filters), before)
+    out = np.zeros((size, size, *filters.shape[1:]))
+    out[joined] = filters[weight[joined]]
+    return out
+
+
+def _gathered(by_place: np.ndarray, length: int, before: int) -> np.ndarray:
+    """The reverse of :func:`_spread` for gradients: sums over all places that share a weight."""
+    weight, joined = _reach(len(by_place), length, before)
+    out = np.zeros((length, *by_place.shape[2:]))
+    np.add.at(out, weight[joined], by_place[joined])
+    return out
+
+
 def as_images(vectors: pd.Series) -> np.ndarray:
     """Flat intensities as images from -1 to 1; what lies beyond a whole day's use is cut to that."""
     flat = np.stack(vectors.to_numpy()).astype(np.float64)

@@ -35,6 +35,15 @@ def test_gradient_equals_finite_differences():
     assert at == len(weights)
 
 
+def test_filters_as_matrices_slide_over_every_place():
+    rng = np.random.default_rng(2)
+    filters, places = rng.normal(size=(net.DAYS, 3)), rng.normal(size=30)
+    padded = np.pad(places, (net.DAYS_BEFORE, net.DAYS - 1 - net.DAYS_BEFORE))
+    matrix = net._spread(filters, 30, net.DAYS_BEFORE)
+    assert np.allclose(np.tensordot(places, matrix, 1), [padded[at:at + net.DAYS] @ filters for at in range(30)])
+    assert np.array_equal(net._gathered(np.ones_like(matrix), net.DAYS, net.DAYS_BEFORE)[:, 0], [27, 28, 29, 30, 29, 28, 27])
+
+
 def test_tasks_add_up_to_one_gradient(spark):
     layout = net.ImageNetwork()
     images, labels = _rows(50)
