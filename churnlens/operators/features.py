@@ -158,8 +158,10 @@ def rf_features(usage_raw: DataFrame, users_raw: DataFrame, vocab: Column,
     """
     usage = distinct_usage(usage_raw)
     users = typed_users(users_raw)
+    # Which accounts are busy only decides how rows are spread, so repeats need not be removed for that.
+    grain = usage_grain(usage, users, busy_accounts(usage_raw))
     # Counts by name and by day come from one pass, so the log is shuffled once and not for each of them.
-    sums = (usage_grain(usage, users).groupingSets([["id", "feature_name"], ["id", "day_idx"]], "id", "feature_name", "day_idx")
+    sums = (grain.groupingSets([["id", "feature_name"], ["id", "day_idx"]], "id", "feature_name", "day_idx")
             .agg(F.grouping("feature_name").alias("by_day"), *[F.sum(c).alias(c) for c in ("n", "acc_sum", "acc_n", "dur_sum", "dur_n")]))
     on_day = (F.col("by_day") == 1) & F.col("day_idx").isNotNull()
     by_name = [F.when(F.col("by_day") == 0, F.col(c)).alias(c) for c in ("acc_sum", "acc_n", "dur_sum", "dur_n")]

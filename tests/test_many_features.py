@@ -31,7 +31,7 @@ def test_dates_of_busy_and_other_accounts(spark):
 
 
 def test_log_is_shuffled_once_for_all_columns(spark):
-    """Counts by name, means and the busiest day share one pass; finding busy accounts takes the others."""
+    """Counts by name, means and the busiest day share one pass, and finding busy accounts takes none of whole rows."""
     start = dt.datetime(2025, 3, 1)
     uses = [(1, "Crop", 4.0, 0, 1), (1, "Crop", 2.0, 0, 0), (1, None, 6.0, 3, None),
             (1, "Blur", None, 3, 1), (1, None, 0.0, 3, 1), (2, None, 1.0, 0, 1)]
@@ -42,4 +42,4 @@ def test_log_is_shuffled_once_for_all_columns(spark):
     rows = [(r.id, r.feature_counts, r.accepted, r.usage_duration, r.busiest_day_events) for r in table.collect()]
     assert rows == [(1, {"Blur": 1, "Crop": 2}, 0.75, 3.0, 3)]
     plan = table._jdf.queryExecution().optimizedPlan().toString()
-    assert sum("Aggregate [" in line and "logged_at" in line for line in plan.splitlines()) == 3
+    assert sum("Aggregate [" in line and "logged_at" in line for line in plan.splitlines()) == 1
