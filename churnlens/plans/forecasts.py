@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import evaluation as ev
@@ -13,6 +13,7 @@ from churnlens.operators import features as fx
 from churnlens.operators import models as ml
 from churnlens.operators.bayes import fit_gaussian_nb
 from churnlens.operators.snapshots import snapshot_features
+from churnlens.operators.users import typed_users
 from churnlens.plans.models import EDA_EXTRA, RF_EXTRA, cross_validated, materialised, model_rows
 from churnlens.session import new_work_dir
 from churnlens.sources import sinks
@@ -63,6 +64,21 @@ def _predict_week(rows: DataFrame, week: dt.date, seed: int) -> DataFrame:
     return materialised(counts.select(F.col("n").alias("n_test"), "n_churned", "tp", "fp", f1.alias("f1")))
 
 
+def _model_inputs(usage: DataFrame, users: DataFrame, vocab: Column, labelled: bool) -> tuple[DataFrame, DataFrame]:
+    """Inputs of the forest and of the other models, from one pass over the log; of labelled users only if ``labelled``."""
+    table = fx.rf_features(usage, users, vocab, labelled).withColumnRenamed("delta_date", "delta_months")
+    if labelled:
+        table = table.where(F.col("churned").isNotNull())
+    table = fx.user_gap(typed_users(users), table, "install_days", False)
+    extra = ["delta_months" if c == "delta_date" else c for c in RF_EXTRA]
+    others = [c for c in EDA_EXTRA if c not in extra]
+    rows = materialised(model_rows(table, vocab, extra + others, labelled))
+    # Both sets begin with the counts and acceptance.
+    shared = F.size("x") - len(extra + others) + 1
+    return (rows.withColumn("x", F.slice("x", 1, F.size("x") - len(others))),
+            rows.withColumn("x", F.concat(F.slice("x", F.lit(1), shared), F.slice("x", -len(others), len(others)))))
+
+
 def ensemble_submission(spark: SparkSession, folder: str, seed: int = 0, folds: int = 3, target: str | None = None) -> DataFrame:
     """Forest, logistic regression and naive Bayes combined into one churn probability for every test user.
 
@@ -73,11 +89,8 @@ def ensemble_submission(spark: SparkSession, folder: str, seed: int = 0, folds:
     target = target or new_work_dir(spark, "ensemble_submission")
     t = load_folder(spark, folder)
     vocab = fx.vocabulary(t.train_usage)
-    known = F.col("churned").isNotNull()
-    forest_rows = materialised(model_rows(fx.rf_features(t.train_usage, t.train_users, vocab).where(known), vocab, RF_EXTRA, True))
-    other_rows = materialised(model_rows(fx.eda_features(t.train_usage, t.train_users, vocab).where(known), vocab, EDA_EXTRA, True))
-    forest_test = model_rows(fx.rf_features(t.test_usage, t.test_users, vocab, labelled=False), vocab, RF_EXTRA, False)
-    other_test = materialised(model_rows(fx.eda_features(t.test_usage, t.test_users, vocab, labelled=False), vocab, EDA_EXTRA, False))
+    forest_rows, other_rows = _model_inputs(t.train_usage, t.train_users, vocab, True)
+    forest_test, other_test = _model_inputs(t.test_usage, t.test_users, vocab, False)
 
     fits = {"p_forest": (lambda rows: ml.fit_forest(rows, seed=seed), ml.score, forest_rows, forest_test),
             "p_logistic": (ml.fit_logistic, ml.score, other_rows, other_test),

@@ -6,9 +6,11 @@ import os
 
 import pytest
 
+from churnlens.operators import features as fx
 from churnlens.operators.evaluation import best_cutoff
-from churnlens.plans import features, forecasts
+from churnlens.plans import features, forecasts, models
 from churnlens.sources import sinks
+from churnlens.sources.tables import load_folder
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
@@ -40,6 +42,21 @@ def test_combined_submission(spark, small, tmp_path):
     assert written == {(r.id, r.churned) for r in rows}
 
 
+@pytest.mark.parametrize("labelled", [True, False])
+def test_inputs_of_both_kinds_come_from_one_pass(spark, data_root, labelled):
+    t = load_folder(spark, os.path.join(data_root, "odd"))
+    usage, users = (t.train_usage, t.train_users) if labelled else (t.test_usage, t.test_users)
+    vocab = fx.vocabulary(t.train_usage)
+    found = forecasts._model_inputs(usage, users, vocab, labelled)
+    for rows, features_of, extra in zip(found, (fx.rf_features, fx.eda_features), (models.RF_EXTRA, models.EDA_EXTRA)):
+        table = features_of(usage, users, vocab, labelled)
+        table = table.where("churned is not null") if labelled else table
+        want = {r.id: r.x for r in models.model_rows(table, vocab, extra, labelled).collect()}
+        got = {r.id: r.x for r in rows.collect()}
+        assert got.keys() == want.keys() and got
+        assert all(got[i] == pytest.approx(want[i], rel=1e-12) for i in want)
+
+
 def test_best_cutoff_tries_every_score(spark):
     rows = [(float(i * 7919 % 101 < 60 - i // 20), (1000 - i) // 3 / 400) for i in range(1000)]
 
