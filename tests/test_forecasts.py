@@ -8,9 +8,9 @@ import pytest
 
 from churnlens.operators import features as fx
 from churnlens.operators.evaluation import best_cutoff
-from churnlens.plans import features, forecasts, models
+from churnlens.plans import features, forecasts
+from churnlens.schemas import TEST_USERS, TRAIN_USERS, USAGE
 from churnlens.sources import sinks
-from churnlens.sources.tables import load_folder
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
@@ -43,18 +43,18 @@ def test_combined_submission(spark, small, tmp_path):
 
 
 @pytest.mark.parametrize("labelled", [True, False])
-def test_inputs_of_both_kinds_come_from_one_pass(spark, data_root, labelled):
-    t = load_folder(spark, os.path.join(data_root, "odd"))
-    usage, users = (t.train_usage, t.train_users) if labelled else (t.test_usage, t.test_users)
-    vocab = fx.vocabulary(t.train_usage)
-    found = forecasts._model_inputs(usage, users, vocab, labelled)
-    for rows, features_of, extra in zip(found, (fx.rf_features, fx.eda_features), (models.RF_EXTRA, models.EDA_EXTRA)):
-        table = features_of(usage, users, vocab, labelled)
-        table = table.where("churned is not null") if labelled else table
-        want = {r.id: r.x for r in models.model_rows(table, vocab, extra, labelled).collect()}
-        got = {r.id: r.x for r in rows.collect()}
-        assert got.keys() == want.keys() and got
-        assert all(got[i] == pytest.approx(want[i], rel=1e-12) for i in want)
+def test_inputs_of_both_kinds_come_from_one_pass(spark, labelled):
+    start = dt.datetime(2025, 3, 1)
+    uses = [(1, "Crop", 4.0, 0, 1), (1, "Blur", None, 3, 0), (1, None, 2.0, 3, None), (2, "Crop", 1.0, 5, None),
+            (3, None, 1.0, 5, 1), (4, "Blur", 6.0, 1, 1), (1, "Crop", 4.0, 0, 1)]
+    usage = spark.createDataFrame([(i, name, took, start + dt.timedelta(days=day), ok, start) for i, name, took, day, ok in uses], USAGE)
+    people = [(1, "2024-12-20 00:00:00", "2025-03-01 00:00:00", None, 1, 0), (2, None, "2025-02-01 00:00:00", None, 0, 1)]
+    users = spark.createDataFrame(people if labelled else [(*p[:4], p[5]) for p in people], TRAIN_USERS if labelled else TEST_USERS)
+    vocab = fx.vocabulary(usage)
+    forest, others = ({r.id: r.x for r in rows.collect()} for rows in forecasts._model_inputs(usage, users, vocab, labelled))
+    unlabelled = {} if labelled else {4: [1, 0, 1, 0]}
+    assert others == {1: [1, 1, 0.5, 71], 2: [0, 1, 0, 0]} | unlabelled
+    assert forest == {1: [1, 1, 0.5, 2, 3, 2], 2: [0, 1, 0, 0, 1, 1]} | ({} if labelled else {4: [1, 0, 1, 0, 6, 0]})
 
 
 def test_best_cutoff_tries_every_score(spark):
