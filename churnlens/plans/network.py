@@ -73,9 +73,11 @@ def _train(spark: SparkSession, rows: DataFrame, valid: DataFrame, epochs: int,
     run that finds some there goes on after the last finished epoch.
     """
     shares = new_work_dir(spark, "training_rows")
-    rows.write.partitionBy("step").parquet(shares)
+    # Images take so few bytes that Spark would leave each share to one task.
+    tasks = spark.sparkContext.defaultParallelism
+    rows.repartition(tasks).write.partitionBy("step").parquet(shares)
     rows = spark.read.schema(rows.schema).parquet(shares)
-    valid = valid.checkpoint()
+    valid = valid.repartition(tasks).checkpoint()
     done = net.load_weights(spark, target)
     if done and done[0] not in _counted_epochs(spark, target):  # stopped between the two writes
         _count_predictions(spark, valid, done[2], done[0], None, target)
