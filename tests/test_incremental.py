@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens import schemas
 from churnlens.functions.dates import parse_exact_timestamp
 from churnlens.operators import features as fx
 from churnlens.plans import features as jobs
@@ -118,6 +119,25 @@ def test_a_day_that_was_still_filling_is_loaded_again(spark, folder):
     assert incremental_usage_load(spark, rows, target).count() == distinct_usage(rows).count()
 
 
+def test_the_log_is_not_read_again_for_every_day(spark, monkeypatch):
+    """Twelve days that fill several tasks each, with repeats and nulls."""
+    monkeypatch.setattr(incremental, "TASK_ROWS", 20)
+    start = dt.datetime(2025, 3, 1, 23, 59)
+    rows = [(i % 5, None if i % 7 == 0 else "Crop", None if i % 3 == 0 else -1.5, start, None, start + dt.timedelta(days=i % 12))
+            for i in range(600)]
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("timestamp_ntz")
+    def counted(t):
+        read.add(1)
+        return t
+
+    log = spark.createDataFrame(rows, schemas.USAGE)
+    got = incremental_usage_load(spark, log.withColumn("logged_at", counted("logged_at")), _fresh())
+    assert len(rows) <= read.value < 12 * len(rows)
+    assert not compare(got.collect(), [(*r, r[5].date()) for r in set(rows)])
+
+
 def test_dates_must_match_exactly(spark):
     texts = spark.createDataFrame([("2025-03-01 10:00:00",), ("2025-03-01 10:00:00\n",)], "t string")
     assert [r[0] is None for r in texts.select(parse_exact_timestamp("t")).collect()] == [False, True]
