usage_sessions: shuffle the log once and its sessions once

Symptom: Finding the sessions moved eight times as much data between tasks as the job reads.
Evidence: Over 0.07 GB of users and usage the job wrote 581 MB of shuffle: the log once to remove repeats and again by account and day, the sessions of each day for a join with their numbers and again to sum them. It took 887 CPU seconds a GB.
Fix: The log is dealt by account and day at once, which also brings repeats together. Sessions of a day are then numbered by a window over their account, with no join and no stored copies in between.
Effect: at 1 GB of input CPU 960 -> 727 s, shuffle 6.05 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 4567 -> 3358 s, shuffle 36.74 -> 14.73 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.99 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 470 -> 671 MB; with hot keys, at 1 GB of input CPU 963 -> 804 s, shuffle 5.46 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -1,9 +1,9 @@
 """Editing sessions: uses of one account with no long pause between them.
 
 Sessions are found inside each day of an account first, so a busy account is spread over
-many tasks, and there are as many tasks as the number of rows asks for.  One small row for
-each account and day then tells whether the account's first session there goes on from the
-day before, and how many sessions came earlier.
+many tasks, and there are as many tasks as the number of rows asks for.  What was found in
+the days of an account is then numbered in order of time, where a session that goes on past
+midnight becomes one.  Pauses limit how many sessions a day can hold, however busy the account.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import micros_between
-from churnlens.session import ensure_checkpoint_dir
+from churnlens.sources.tables import distinct_usage
 
 MINUTE_US = 60_000_000
 #: Rows that a task sorts at a time, on average.
@@ -20,36 +20,30 @@ TASK_ROWS = 1_000_000
 
 
 def usage_sessions(usage: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """One row per session of distinct usage rows, numbered from 1 within each id.
+    """One row per session, numbered from 1 within each id; exact repeats of a usage row count once.
 
     A pause of more than ``gap_minutes`` starts a new session.  ``total_duration`` is 0 if a
     session has no known duration.
     """
-    ensure_checkpoint_dir(usage.sparkSession)
     paused = lambda start, end: micros_between(start, end) > gap_minutes * MINUTE_US
-    rows = (usage.select("id", "end_use_date", "feature_name", "accepted", "usage_duration")
-            .withColumn("day", F.to_date("end_use_date")).checkpoint())
-    tasks = max(rows.count() // TASK_ROWS + 1, int(usage.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(usage.count() // TASK_ROWS + 1, int(usage.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Repeats share their account and day, so they are removed where the sessions of that day are found.
+    rows = distinct_usage(usage.withColumn("day", F.to_date("end_use_date")).repartition(tasks, "id", "day"), "day")
 
     inside = Window.partitionBy("id", "day").orderBy("end_use_date")
     opens = F.coalesce(paused(F.lag("end_use_date").over(inside), "end_use_date"), F.lit(False)).cast("int")
+    pieces = (rows.withColumn("opens", opens).withColumn("nth", F.sum("opens").over(inside))
+              .groupBy("id", "day", "nth")
+              .agg(F.collect_set("feature_name").alias("features"), F.min("end_use_date").alias("started"),
+                   F.max("end_use_date").alias("ended"), F.count("*").alias("n_uses"),
+                   F.count_if(F.col("accepted") == 1).alias("n_accepted"), F.sum("usage_duration").alias("total_duration")))
+
+    pauses = Window.partitionBy("id").orderBy("started")
+    new = F.coalesce(paused(F.lag("ended").over(pauses), "started"), F.lit(True)).cast("int")
+    features = F.array_distinct(F.flatten(F.collect_list("features")))
     totals = [F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("n_uses").alias("n_uses"),
               F.sum("n_accepted").alias("n_accepted"), F.sum("total_duration").alias("total_duration")]
-    pieces = (rows.repartition(tasks, "id", "day").withColumn("opens", opens).withColumn("nth", F.sum("opens").over(inside))
-              .groupBy("id", "day", "nth", "feature_name")
-              .agg(F.min("end_use_date").alias("started"), F.max("end_use_date").alias("ended"),
-                   F.count("*").alias("n_uses"), F.count_if(F.col("accepted") == 1).alias("n_accepted"),
-                   F.sum("usage_duration").alias("total_duration"))
-              .groupBy("id", "day", "nth").agg(F.collect_list("feature_name").alias("features"), *totals).checkpoint())
-
-    days = Window.partitionBy("id").orderBy("day")
-    new = F.coalesce(paused(F.lag("ended").over(days), "started"), F.lit(True)).cast("int")
-    blocks = (pieces.groupBy("id", "day").agg(F.min("started").alias("started"), F.max("ended").alias("ended"),
-                                              F.max("nth").alias("more"))
-              .withColumn("new", new)
-              .select("id", "day", (F.sum(F.col("new") + F.col("more")).over(days) - F.col("more")).alias("first_no")))
-    features = F.array_distinct(F.flatten(F.collect_list("features")))
-    sessions = (pieces.join(blocks, ["id", "day"]).withColumn("session_no", F.col("first_no") + F.col("nth"))
+    sessions = (pieces.withColumn("new", new).withColumn("session_no", F.sum("new").over(pauses))
                 .groupBy("id", "session_no").agg(F.size(features).cast("bigint").alias("n_features"), *totals))
     return sessions.select("id", "session_no", "started", "ended", "n_uses", "n_features", "n_accepted",
                            F.coalesce("total_duration", F.lit(0.0)).alias("total_duration"))

@@ -187,7 +187,7 @@ def preview_features(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 def usage_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
     """The training log cut into editing sessions, the units that sequence models of churn work on."""
-    return sessions.usage_sessions(distinct_usage(_train(spark, folder).train_usage), gap_minutes)
+    return sessions.usage_sessions(_train(spark, folder).train_usage, gap_minutes)
 
 
 def snapshot_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,14 +52,16 @@ def distinct_users(users: DataFrame) -> DataFrame:
     return users.drop("row_no").distinct()
 
 
-def distinct_usage(usage: DataFrame) -> DataFrame:
+def distinct_usage(usage: DataFrame, *derived: str) -> DataFrame:
     """Usage rows with exact repeats (re-sent batches) counted once.
 
+    ``derived`` names columns to keep that follow from the others, such as the day of use.
+
     The shuffle hashes whole rows, so a hot account is spread over all
     partitions here; map-side partial aggregation removes most repeats
     before the exchange.
     """
-    return usage.select(*schemas.USAGE_COLUMNS).distinct()
+    return usage.select(*schemas.USAGE_COLUMNS, *derived).distinct()
 
 
 @dataclass

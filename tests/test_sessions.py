@@ -51,3 +51,13 @@ def test_more_rows_are_sorted_by_more_tasks(spark, monkeypatch):
     got = usage_sessions(rows).collect()
     assert dealt == [41]
     assert sorted((r.id, r.session_no, r.n_uses, r.n_features) for r in got) == [(i, 1, 100, 2) for i in range(40)]
+
+
+def test_the_log_is_shuffled_once_and_its_sessions_once(spark):
+    """Repeats are removed on the way, also of rows without a name or a duration, and around midnight."""
+    night = dt.datetime(2025, 3, 1, 23, 50)
+    rows = [(1, name, None, night + dt.timedelta(minutes=m), None, START) for m in (0, 15, 60) for name in ("Crop", None)]
+    sessions = usage_sessions(spark.createDataFrame(rows * 3, USAGE))
+    assert sessions._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+    got = sessions.orderBy("session_no").collect()
+    assert [(r.session_no, r.n_uses, r.n_features, r.n_accepted, r.total_duration) for r in got] == [(1, 4, 1, 0, 0.0), (2, 2, 1, 0, 0.0)]
